@@ -40,18 +40,19 @@ class VersionedTable:
         self.partition_by = partition_by or []
 
     # -- versions ---------------------------------------------------------
-    def _versions(self) -> list[int]:
+    def _versions(self, complete: bool = True) -> list[int]:
+        """Version numbers present; only those with ``_SUCCESS`` when ``complete``."""
         fs, root = _fs(self.spark, self.root)
         if not fs.exists(root):
             return []
-        done = []
+        found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_VERSION):
                 success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(success):
-                    done.append(int(name[len(_VERSION):]))
-        return sorted(done)
+                if not complete or fs.exists(success):
+                    found.append(int(name[len(_VERSION):]))
+        return sorted(found)
 
     def _version_path(self, n: int) -> str:
         return f"{self.root}/{_VERSION}{n:06d}"
@@ -83,8 +84,9 @@ class VersionedTable:
         return writer
 
     def write_version(self, df: DataFrame) -> str:
-        """Write ``df`` as a new complete version and return its path."""
-        versions = self._versions()
+        """Write ``df`` as a new complete version and return its path. A
+        version left incomplete by a failed write is skipped, never reused."""
+        versions = self._versions(complete=False)
         n = versions[-1] + 1 if versions else 0
         path = self._version_path(n)
         self._writer(df, "errorifexists").parquet(path)
