@@ -11,7 +11,7 @@ from corpusmill.functions.urls import url_domain
 from corpusmill.functions.times import with_crawl_time
 from corpusmill.operators.segment import remove_stopwords as drop_stop_tokens
 from corpusmill.operators.segment import render_tokens as join_tokens
-from corpusmill.plans.inputs import DOC_COLUMNS, Inputs
+from corpusmill.plans.inputs import DOC_COLUMNS, Inputs, spread
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources.crawl import PAGE_KINDS
@@ -137,7 +137,7 @@ def filter_valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def retokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document row re-tokenized from its text."""
     i = Inputs(spark, data_dir)
-    return i.stored_docs.withColumn("tokens", i.tokenizer.tokenize(F.col("text")))
+    return spread(i.stored_docs).withColumn("tokens", i.tokenizer.tokenize(F.col("text")))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,3 +89,15 @@ class Inputs:
         files = self.routed_files(keep_unrouted=False)
         files = files.where(has_txt_extension(F.col("src_file")) & (F.col("kind") == POST_KIND))
         return distinct_versions(files)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's default parallelism before
+    CPU-heavy per-row work. Large inputs already arrive in many partitions
+    and pass through unchanged; only a small input read as one or two splits
+    is redistributed (round-robin)."""
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day, yearless_post_time
 from corpusmill.functions.urls import last_repost_count, path_keywords
 from corpusmill.operators.threads import enrich_rows, reject_reason, thread_text
-from corpusmill.plans.inputs import Inputs
+from corpusmill.plans.inputs import Inputs, spread
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources import crawl
@@ -112,7 +112,7 @@ def enriched_pending(spark: SparkSession, data_dir: str, collections: list[str])
     """Pending rows of the collections with reason, text, timestamp and tokens."""
     i = Inputs(spark, data_dir)
     staged = pending_rows(distinct_staged(i.staged_posts)).where(F.col("collection").isin(*collections))
-    return enrich_rows(staged, i.tokenizer)
+    return enrich_rows(spread(staged), i.tokenizer)
 
 
 def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
@@ -159,7 +159,7 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
     i = Inputs(spark, data_dir)
     staged = distinct_staged(i.staged_posts).where(F.col("value.content").isNotNull())
-    return staged.select("_id", i.tokenizer.segment(F.col("value.content")).alias("tokens"))
+    return spread(staged).select("_id", i.tokenizer.segment(F.col("value.content")).alias("tokens"))
 
 
 # -- post files ---------------------------------------------------------------

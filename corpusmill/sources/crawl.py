@@ -64,8 +64,15 @@ def file_name(src_file: Column) -> Column:
 
 def distinct_versions(files: DataFrame) -> DataFrame:
     """One row per (src_file, modified): a path and its arrival time fix a
-    version, and exact repeats of a row collapse."""
-    return files.dropDuplicates(["src_file", "modified"])
+    version, and exact repeats of a row collapse.
+
+    Rows are hash-partitioned by path into ``spark.sql.shuffle.partitions``
+    parts. The explicit count keeps the text-heavy steps that follow spread
+    over the cluster (adaptive coalescing would merge small shuffles into one
+    task), and later windows per path reuse this partitioning.
+    """
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, "src_file").dropDuplicates(["src_file", "modified"])
 
 
 def has_txt_extension(src_file: Column) -> Column:
