@@ -165,7 +165,7 @@ def export_segmented_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_dir(spark, "segmented-corpus")
     docs = retokenized(spark, data_dir).where(F.size("tokens") > 0)
     docs.select("kind", join_tokens(F.col("tokens")).alias("value")).write.partitionBy("kind").text(path)
-    return spark.read.text(path).select("kind", F.col("value").alias("line"))
+    return spark.read.schema("value string, kind string").text(path).select("kind", F.col("value").alias("line"))
 
 
 def _token_rows(spark: SparkSession, data_dir: str, group: str) -> DataFrame:

@@ -92,7 +92,7 @@ def post_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
                .where(F.col("reason").isNotNull()))
     path = run_dir(spark, "post-quarantine")
     rejects.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(rejects.schema).parquet(path)
 
 
 def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
