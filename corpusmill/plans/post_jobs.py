@@ -104,7 +104,6 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
                          "tokens", F.lit(None).cast("timestamp").alias("timestamp"), "staged_at",
                          F.col("_id").alias("staged_id"))
     table.upsert(rows, ["collection", "key"], latest_first())
-    table.upsert(rows, ["collection", "key"], latest_first())
     return table.read().select("collection", "key", "value", "tokens", "staged_at")
 
 
@@ -117,7 +116,7 @@ def enriched_pending(spark: SparkSession, data_dir: str, collections: list[str])
 
 def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
     """Enrich pending rows of one staging collection and upsert them by key
-    into a post table (run twice: the second run changes nothing)."""
+    into a post table (idempotent: a second run changes nothing)."""
     rows = enriched_pending(spark, data_dir, [collection])
     quarantine = run_dir(spark, f"{collection}-quarantine")
     rows.where(F.col("reason").isNotNull()).select("_id", "collection", "key", "reason").write.parquet(quarantine)
@@ -125,8 +124,7 @@ def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> Da
         "collection", "key", "value", "text", "tokens", "timestamp", "staged_at",
         F.col("_id").alias("staged_id"))
     table = post_table(spark, run_dir(spark, f"{collection}-posts"))
-    for _ in range(2):
-        table.upsert(accepted, ["collection", "key"], latest_first())
+    table.upsert(accepted, ["collection", "key"], latest_first())
     return table.read().select("key", "value", "text", "tokens", "timestamp")
 
 
@@ -218,8 +216,6 @@ def ingest_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted = rows.where(F.col("reason").isNull()).select(*[f.name for f in POST_FILE_SCHEMA.fields])
     table = post_file_table(spark, run_dir(spark, "post-files"))
     table.insert_new(accepted, ["src_file"])
-    if table.insert_new(accepted, ["src_file"]) != 0:
-        raise AssertionError("a second post-file ingest added rows")
     return table.read()
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import tempfile
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,3 +110,16 @@ def test_page_ingest_runs_once(spark, scratch):
     _, again = ingest_pages(spark, files, routes, table, tok, os.path.join(scratch, "run2"))
     assert again.added == 0
     assert table.read().where(F.col("src_file") == "/c/blog_raw/h/stored.txt").first()["text"] == "old"
+
+
+def test_post_file_ingest_replay_adds_nothing(spark, data_root):
+    from corpusmill.plans import post_jobs
+    from corpusmill.plans.inputs import Inputs
+
+    folder = os.path.join(data_root, "sf0.001")
+    i = Inputs(spark, folder)
+    rows = post_jobs.post_file_rows(i.post_versions(), i.tokenizer).where(F.col("reason").isNull())
+    accepted = rows.select(*[f.name for f in post_jobs.POST_FILE_SCHEMA.fields])
+    table = post_jobs.post_file_table(spark, os.path.join(tempfile.mkdtemp(), "posts"))
+    first = table.insert_new(accepted, ["src_file"])
+    assert first == accepted.count() and table.insert_new(accepted, ["src_file"]) == 0
