@@ -262,3 +262,16 @@ def reingest_pages_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table, _, _ = _run_ingest(spark, data_dir, "reingest-replace", replace=True)
     return table.read().select(*ADDED_COLUMNS)
+
+
+def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate new words from the unknown-character runs of all stored
+    document texts and staged post bodies, segmented with the user lexicon."""
+    from corpusmill.operators.newwords import discover_new_words as discover
+
+    i = Inputs(spark, data_dir)
+    texts = (i.stored_docs.select(F.col("text"))
+             .unionByName(i.staged_posts.dropDuplicates(["_id"]).select(F.col("value.content").alias("text")))
+             .where(F.col("text").isNotNull()))
+    segmented = spread(texts).select(i.tokenizer.segment(F.col("text")).alias("tokens"))
+    return discover(segmented, i.lexicon)

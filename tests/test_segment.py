@@ -100,3 +100,20 @@ def test_remove_stopwords_keeps_order_and_repeats(spark):
 
     df = spark.createDataFrame([(["x", "x", "the", "The", " ", " y "],)], "tokens array<string>")
     assert df.select(remove_stopwords(F.col("tokens"), ["the"]).alias("t")).first()["t"] == ["x", "x", "The", "y"]
+
+
+def test_new_words_are_rediscovered(spark):
+    from corpusmill.operators.newwords import discover_new_words
+
+    # Made-up sentences: 蓝莓 and 汽水 are words the lexicon lacks, used in many contexts.
+    fillers = ["研究", "生命", "起源", "中国"]
+    texts = []
+    for i in range(12):
+        a, b = fillers[i % 4], fillers[(i + 1) % 4]
+        texts.append(f"{a}{'好坏大小多少'[i % 6]}蓝莓{'甜酸红绿'[i % 4]}{b}，{'买卖喝冷热'[i % 5]}汽水{'瓶罐杯'[i % 3]}。")
+    lexicon = spark.createDataFrame(LEXICON, "word string, freq bigint")
+    tok = Tokenizer(spark, lexicon)
+    segmented = spark.createDataFrame([(t,) for t in texts], "t string").select(tok.segment(F.col("t")).alias("tokens"))
+    found = {r["word"] for r in discover_new_words(segmented, lexicon, min_entropy=1.0).collect()}
+    assert {"蓝莓", "汽水"} <= found
+    assert not found & {w for w, _ in LEXICON}
