@@ -55,6 +55,7 @@ def page_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = Inputs(spark, data_dir).parsed_pages().where(F.col("kind").isin(*PAGE_KINDS))
     timed = with_crawl_time(pages).where(~F.col("rejected"))
     first = Window.partitionBy(*DOC_KEYS).orderBy("modified")
+    # Parsed pages carry no content bytes; ranking versions here moves text once.
     earliest = timed.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
     return earliest.select(
         "src_file", "kind", "source_url", "timestamp",

@@ -184,10 +184,7 @@ def post_file_rows(files: DataFrame, tokenizer) -> DataFrame:
 
     Per path the earliest version; malformed posts and dates that are not a
     month-day time are rejected."""
-    first = Window.partitionBy("src_file").orderBy("modified")
-    earliest = crawl.distinct_versions(files).withColumn("_n", F.row_number().over(first)).where(
-        F.col("_n") == 1).drop("_n")
-    parsed = crawl.parse_post_files(earliest)
+    parsed = crawl.parse_post_files(crawl.one_version_per_path(files))
     ts, bad_date = yearless_post_time(F.col("date"))
     dated = parsed.withColumn("timestamp", F.when(F.col("ok"), ts)).withColumn(
         "reason", F.when(~F.col("ok"), F.col("reason")).when(F.col("timestamp").isNull(), "bad_date"))

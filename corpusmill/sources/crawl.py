@@ -64,15 +64,27 @@ def file_name(src_file: Column) -> Column:
 
 def distinct_versions(files: DataFrame) -> DataFrame:
     """One row per (src_file, modified): a path and its arrival time fix a
-    version, and exact repeats of a row collapse.
+    version, and exact repeats of a row collapse. The aggregate combines
+    copies map-side, so even a file copied many times reaches the shuffle
+    about once per input partition."""
+    return files.dropDuplicates(["src_file", "modified"])
 
-    Rows are hash-partitioned by path into ``spark.sql.shuffle.partitions``
-    parts. The explicit count keeps the text-heavy steps that follow spread
-    over the cluster (adaptive coalescing would merge small shuffles into one
-    task), and later windows per path reuse this partitioning.
+
+def one_version_per_path(files: DataFrame, latest: bool = False,
+                         exclude_paths: DataFrame | None = None) -> DataFrame:
+    """The earliest (or latest) version of each path, exact copies collapsed.
+
+    The version is chosen on keys only, with a partial aggregate per path, so a
+    path with very many versions costs one small row per input partition;
+    ``exclude_paths`` (a ``src_file`` column) is removed on those keys too.
+    File rows then meet the chosen keys in a semi join on (src_file, modified),
+    the same partitioning as the de-duplication, so content moves once.
     """
-    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(n, "src_file").dropDuplicates(["src_file", "modified"])
+    pick = F.max("modified") if latest else F.min("modified")
+    keys = files.groupBy("src_file").agg(pick.alias("modified"))
+    if exclude_paths is not None:
+        keys = keys.join(exclude_paths.select("src_file").distinct(), "src_file", "left_anti")
+    return distinct_versions(files).join(keys, ["src_file", "modified"], "left_semi")
 
 
 def has_txt_extension(src_file: Column) -> Column:
@@ -112,34 +124,6 @@ def latest_file_versions(files: DataFrame) -> DataFrame:
     )
 
 
-def earliest_versions(files: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The earliest version of each path (per ``keys``, default the path).
-
-    Uses a window over the key rather than a join back, so the rows (with
-    their content) are shuffled once.
-    """
-    from pyspark.sql import Window
-
-    keys = keys or ["src_file"]
-    w = Window.partitionBy(*keys).orderBy(F.col("modified").asc())
-    return (distinct_versions(files)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
-
-
-def latest_versions(files: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The latest version of each path (per ``keys``, default the path)."""
-    from pyspark.sql import Window
-
-    keys = keys or ["src_file"]
-    w = Window.partitionBy(*keys).orderBy(F.col("modified").desc())
-    return (distinct_versions(files)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
-
-
 def decoded_text(content: Column) -> tuple[Column, Column]:
     """UTF-8 text of the bytes and whether they were valid UTF-8. A byte-order
     mark stays as a character."""

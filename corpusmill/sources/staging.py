@@ -47,11 +47,8 @@ def read_staged_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> D
 
 def scan_staged_posts(staged: DataFrame) -> DataFrame:
     """One row per staged document: an exactly repeated ``_id`` counts once.
-
-    Hash-partitioned by ``_id`` into ``spark.sql.shuffle.partitions`` parts,
-    so the enrichment that follows stays spread over the cluster."""
-    n = int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return staged.repartition(n, "_id").dropDuplicates(["_id"])
+    Copies are combined map-side before the shuffle."""
+    return staged.dropDuplicates(["_id"])
 
 
 def filter_untokenized(staged: DataFrame) -> DataFrame:
