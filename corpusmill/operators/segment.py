@@ -133,7 +133,17 @@ class Tokenizer:
     broadcasts the lexicon.
     """
 
-    def __init__(self, spark: SparkSession, lexicon: DataFrame, stopwords: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, lexicon: DataFrame, stopwords: DataFrame | None = None,
+                 max_lexicon_words: int = MAX_LEXICON_WORDS, max_stopwords: int = MAX_STOPWORDS):
+        self.lexicon_frame, self.stopword_frame = lexicon, stopwords
+        # Dictionaries over their bound are never shipped: add_tokens then
+        # joins them instead (see corpusmill.operators.lattice_join).
+        self.by_join = (lexicon.limit(max_lexicon_words + 1).count() > max_lexicon_words
+                        or (stopwords is not None
+                            and stopwords.limit(max_stopwords + 1).count() > max_stopwords))
+        if self.by_join:
+            lexicon = lexicon.limit(0)
+            stopwords = None if stopwords is None else stopwords.limit(0)
         lex = lexicon_costs(lexicon)
         # Plain data only, so executors need nothing of this package to load it.
         self._lex = spark.sparkContext.broadcast((lex.costs, lex.fallback, lex.max_len))
@@ -181,6 +191,21 @@ class Tokenizer:
             return F.filter(tokens, lambda t: (t != "") & ~t.isin(*stop))
         return F.filter(tokens, lambda t: t != "")
 
+    def add_tokens(self, df: DataFrame, text: str, out: str = "tokens", stopwords: bool = True) -> DataFrame:
+        """Add column ``out`` with the tokens of column ``text`` (segmentation
+        only when ``stopwords`` is false). Row-local with shipped dictionaries;
+        by joins when a dictionary is over its size bound."""
+        if self.by_join:
+            from corpusmill.operators.lattice_join import add_tokens_by_join
+
+            stripped = df.withColumn("_tok_text", strip_unicode(F.col(text))) if stopwords else \
+                df.withColumn("_tok_text", F.col(text))
+            added = add_tokens_by_join(stripped, "_tok_text", out, self.lexicon_frame,
+                                       self.stopword_frame if stopwords else None)
+            return added.drop("_tok_text")
+        column = self.tokenize(F.col(text)) if stopwords else self.segment(F.col(text))
+        return df.withColumn(out, column)
+
     def tokenize(self, text: Column) -> Column:
         """Strip, segment, drop empty tokens and stopwords. Segmented tokens
         hold no whitespace, so they need no second strip. Null text gives []."""

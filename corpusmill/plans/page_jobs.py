@@ -105,8 +105,8 @@ def page_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     i = Inputs(spark, data_dir)
     pages = i.parsed_pages().select(*KEYS, url_domain(F.col("source_url")).alias("domain"), "html")
     articles = with_article_text(pages).withColumn("text", F.coalesce(F.col("text"), F.lit("")))
-    return articles.select(*KEYS, "domain", "text",
-                           F.size(i.tokenizer.tokenize(F.col("text"))).cast("int").alias("n_tokens"))
+    tokenized = i.tokenizer.add_tokens(articles, "text", "_tokens")
+    return tokenized.select(*KEYS, "domain", "text", F.size("_tokens").cast("int").alias("n_tokens"))
 
 
 def project_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
     i = Inputs(spark, data_dir)
     staged = distinct_staged(i.staged_posts).where(F.col("value.content").isNotNull())
-    return spread(staged).select("_id", i.tokenizer.segment(F.col("value.content")).alias("tokens"))
+    bodies = spread(staged).select("_id", F.col("value.content").alias("content"))
+    return i.tokenizer.add_tokens(bodies, "content", "tokens", stopwords=False).select("_id", "tokens")
 
 
 # -- post files ---------------------------------------------------------------
@@ -188,12 +189,13 @@ def post_file_rows(files: DataFrame, tokenizer) -> DataFrame:
     ts, bad_date = yearless_post_time(F.col("date"))
     dated = parsed.withColumn("timestamp", F.when(F.col("ok"), ts)).withColumn(
         "reason", F.when(~F.col("ok"), F.col("reason")).when(F.col("timestamp").isNull(), "bad_date"))
+    dated = tokenizer.add_tokens(dated, "content", "_tokens")
     ok = F.col("reason").isNull()
     return dated.select(
         "src_file", "modified", "reason", "user", "source", "content", "date",
         F.when(ok, F.regexp_replace("heat", "\n", "")).alias("heat"),
         F.when(ok, path_keywords(F.col("src_file"))).alias("keywords"),
-        F.when(ok, tokenizer.tokenize(F.col("content"))).alias("tokens"),
+        F.when(ok, F.col("_tokens")).alias("tokens"),
         "timestamp",
         F.when(ok, last_repost_count(F.col("heat"))).alias("retweet"),
     )

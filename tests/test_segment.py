@@ -117,3 +117,24 @@ def test_new_words_are_rediscovered(spark):
     found = {r["word"] for r in discover_new_words(segmented, lexicon, min_entropy=1.0).collect()}
     assert {"蓝莓", "汽水"} <= found
     assert not found & {w for w, _ in LEXICON}
+
+
+def test_join_path_equals_shipped_dictionaries(spark, data_root):
+    """With dictionary bounds forced to zero, tokenization runs by joins and
+    must give the same tokens as the shipped-dictionary path."""
+    import os
+
+    from corpusmill.plans.inputs import Inputs
+
+    folder = os.path.join(data_root, "sf0.01")
+    i = Inputs(spark, folder)
+    docs = i.stored_docs.select("src_file", "stored_at", "text").unionByName(
+        i.staged_posts.select(F.col("_id").alias("src_file"), "staged_at", F.col("value.content").alias("text"))
+        .withColumnRenamed("staged_at", "stored_at"))
+    shipped = Tokenizer(spark, i.lexicon, i.stopwords)
+    joined = Tokenizer(spark, i.lexicon, i.stopwords, max_lexicon_words=0, max_stopwords=0)
+    assert joined.by_join and not shipped.by_join
+    for stop in (True, False):
+        a = {(r["src_file"], r["stored_at"]): r["t"] for r in shipped.add_tokens(docs, "text", "t", stop).collect()}
+        b = {(r["src_file"], r["stored_at"]): r["t"] for r in joined.add_tokens(docs, "text", "t", stop).collect()}
+        assert a == b
