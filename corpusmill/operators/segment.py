@@ -213,6 +213,33 @@ class Tokenizer:
         return self.drop_stopwords(tokens, strip=False)
 
 
+def remove_stopwords_frame(df: DataFrame, tokens: str, out: str, stopwords: DataFrame,
+                           max_stopwords: int = MAX_STOPWORDS) -> DataFrame:
+    """Add ``out``: ``tokens`` without stopwords and blank tokens.
+
+    A stoplist within ``max_stopwords`` is inlined as a hashed ``IN`` set (no
+    shuffle); a larger one is applied with an anti join on token rows, which
+    are regrouped in order per distinct token list (keyed by its digest)."""
+    words = stopwords.select("word")
+    if words.limit(max_stopwords + 1).count() <= max_stopwords:
+        stop = [r["word"] for r in collect_bounded(words, max_stopwords, "stoplist")]
+        return df.withColumn(out, remove_stopwords(F.col(tokens), stop))
+    digest = F.unhex(F.sha2(F.to_json(F.col(tokens)), 256))
+    lists = df.select(digest.alias("_key"), F.col(tokens).alias("_list")).where(F.col("_list").isNotNull()) \
+        .dropDuplicates(["_key"])
+    kept = (lists.select("_key", F.posexplode("_list").alias("_pos", "_token"))
+            .withColumn("_token", strip_unicode(F.col("_token")))
+            .where(F.col("_token") != "")
+            .join(words.distinct().withColumnRenamed("word", "_token"), "_token", "left_anti"))
+    rebuilt = (kept.groupBy("_key")
+               .agg(F.array_sort(F.collect_list(F.struct("_pos", "_token"))).alias("_kept"))
+               .select("_key", F.transform("_kept", lambda t: t["_token"]).alias("_cleaned")))
+    joined = df.withColumn("_key", digest).join(rebuilt, "_key", "left")
+    empty = F.array().cast("array<string>")
+    value = F.when(F.col(tokens).isNotNull(), F.coalesce(F.col("_cleaned"), empty))
+    return joined.withColumn(out, value).drop("_key", "_cleaned")
+
+
 def remove_stopwords(tokens: Column, stopwords: list[str]) -> Column:
     """Drop stopwords and blank tokens from an existing token list."""
     stripped = F.transform(tokens, lambda t: strip_unicode(t))

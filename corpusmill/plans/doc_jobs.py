@@ -9,13 +9,12 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.urls import url_domain
 from corpusmill.functions.times import with_crawl_time
-from corpusmill.operators.segment import remove_stopwords as drop_stop_tokens
+from corpusmill.operators.segment import remove_stopwords_frame
 from corpusmill.operators.segment import render_tokens as join_tokens
 from corpusmill.plans.inputs import DOC_COLUMNS, Inputs, spread
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources.crawl import PAGE_KINDS
-from corpusmill.sources.dictionaries import collect_bounded
 
 DOC_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -145,9 +144,8 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored token lists without stopwords and blank tokens."""
     i = Inputs(spark, data_dir)
-    stop = [r["word"] for r in collect_bounded(i.stopwords, 100_000, "stoplist")]
-    return i.stored_docs.select("kind", "src_file", "stored_at",
-                                drop_stop_tokens(F.col("tokens"), stop).alias("tokens"))
+    docs = i.stored_docs.select("kind", "src_file", "stored_at", "tokens")
+    return remove_stopwords_frame(docs, "tokens", "tokens", i.stopwords)
 
 
 def render_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

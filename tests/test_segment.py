@@ -138,3 +138,14 @@ def test_join_path_equals_shipped_dictionaries(spark, data_root):
         a = {(r["src_file"], r["stored_at"]): r["t"] for r in shipped.add_tokens(docs, "text", "t", stop).collect()}
         b = {(r["src_file"], r["stored_at"]): r["t"] for r in joined.add_tokens(docs, "text", "t", stop).collect()}
         assert a == b
+
+
+def test_remove_stopwords_by_join_equals_inlined(spark):
+    from corpusmill.operators.segment import remove_stopwords_frame
+
+    df = spark.createDataFrame([(1, ["x", "x", "the", "The", " ", " y "]), (2, None), (3, []), (4, ["the"]),
+                                (5, ["x", "x", "the", "The", " ", " y "])], "id int, tokens array<string>")
+    stop = spark.createDataFrame([("the",)], "word string")
+    small = {r["id"]: r["t"] for r in remove_stopwords_frame(df, "tokens", "t", stop).collect()}
+    large = {r["id"]: r["t"] for r in remove_stopwords_frame(df, "tokens", "t", stop, max_stopwords=0).collect()}
+    assert small == large == {1: ["x", "x", "The", "y"], 2: None, 3: [], 4: [], 5: ["x", "x", "The", "y"]}
