@@ -53,9 +53,10 @@ def page_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = Inputs(spark, data_dir).parsed_pages().where(F.col("kind").isin(*PAGE_KINDS))
     timed = with_crawl_time(pages).where(~F.col("rejected"))
-    first = Window.partitionBy(*DOC_KEYS).orderBy("modified")
-    # Parsed pages carry no content bytes; ranking versions here moves text once.
-    earliest = timed.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    fields = ["src_file", "kind", "source_url", "timestamp", "html", "modified"]
+    earliest = (timed.groupBy(*DOC_KEYS)
+                .agg(F.min_by(F.struct(*fields), F.col("modified")).alias("_row"))
+                .select("_row.*"))
     return earliest.select(
         "src_file", "kind", "source_url", "timestamp",
         url_domain(F.col("source_url")).alias("domain"),
@@ -118,10 +119,11 @@ def dedupe_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored document per path in blog, news and magazines (the first
     stored, then the smallest text); forum rows all stay."""
     docs = Inputs(spark, data_dir).stored_docs
-    first = Window.partitionBy(*DOC_KEYS).orderBy("stored_at", "text")
-    ranked = docs.withColumn("_n", F.row_number().over(first))
-    keep = ~F.col("kind").isin(*UNIQUE_PATH_KINDS) | (F.col("_n") == 1)
-    return ranked.where(keep).drop("_n")
+    unique = docs.where(F.col("kind").isin(*UNIQUE_PATH_KINDS))
+    first = (unique.groupBy(*DOC_KEYS)
+             .agg(F.min_by(F.struct(*DOC_COLUMNS), F.struct("stored_at", "text")).alias("_row"))
+             .select("_row.*"))
+    return first.unionByName(docs.where(~F.col("kind").isin(*UNIQUE_PATH_KINDS)))
 
 
 def filter_valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:

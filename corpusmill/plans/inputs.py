@@ -74,7 +74,7 @@ class Inputs:
         """Distinct ``.txt`` versions that are not post files (unrouted included)."""
         files = self.routed_files().where(has_txt_extension(F.col("src_file")))
         files = files.where(F.col("kind").isNull() | (F.col("kind") != POST_KIND))
-        return distinct_versions(files)
+        return spread(distinct_versions(files))
 
     def page_records(self) -> DataFrame:
         """parse_crawl_records over the page versions (``ok`` false included)."""
@@ -88,7 +88,7 @@ class Inputs:
         """Distinct ``.txt`` versions routed to the post kind."""
         files = self.routed_files(keep_unrouted=False)
         files = files.where(has_txt_extension(F.col("src_file")) & (F.col("kind") == POST_KIND))
-        return distinct_versions(files)
+        return spread(distinct_versions(files))
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ text, and per-page document fields."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as markup
@@ -123,8 +123,9 @@ def documents_per_domain_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per domain and UTC crawl day, counting each path's earliest
     version once, with the kinds seen."""
     docs = project_documents(spark, data_dir)
-    first = Window.partitionBy("kind", "src_file").orderBy("modified")
-    earliest = docs.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
+    earliest = (docs.groupBy("kind", "src_file")
+                .agg(F.min_by(F.struct("domain", "timestamp"), F.col("modified")).alias("_row"))
+                .select("kind", "src_file", "_row.*"))
     day = utc_day(F.col("timestamp"))
     return earliest.groupBy("domain", day.alias("day")).agg(
         F.count(F.lit(1)).alias("docs"),

@@ -3,7 +3,7 @@ time, upserts into post tables, and activity reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,9 +22,8 @@ from corpusmill.sources.staging import (
     scan_staged_posts as distinct_staged,
 )
 
-def latest_first() -> list:
-    """Upsert order: the latest staging wins, then the larger staging id."""
-    return [F.col("staged_at").desc(), F.col("staged_id").desc()]
+# Upsert order: the latest staging wins, then the larger staging id.
+LATEST = ["staged_at", "staged_id"]
 
 POST_TABLE_SCHEMA = T.StructType([
     T.StructField("collection", T.StringType()),
@@ -103,7 +102,7 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = staged.select("collection", "key", "value", F.lit(None).cast("string").alias("text"),
                          "tokens", F.lit(None).cast("timestamp").alias("timestamp"), "staged_at",
                          F.col("_id").alias("staged_id"))
-    table.upsert(rows, ["collection", "key"], latest_first())
+    table.upsert(rows, ["collection", "key"], LATEST)
     return table.read().select("collection", "key", "value", "tokens", "staged_at")
 
 
@@ -124,7 +123,7 @@ def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> Da
         "collection", "key", "value", "text", "tokens", "timestamp", "staged_at",
         F.col("_id").alias("staged_id"))
     table = post_table(spark, run_dir(spark, f"{collection}-posts"))
-    table.upsert(accepted, ["collection", "key"], latest_first())
+    table.upsert(accepted, ["collection", "key"], LATEST)
     return table.read().select("key", "value", "text", "tokens", "timestamp")
 
 
@@ -143,8 +142,9 @@ def thread_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threads, comments and characters per author and collection, over the
     latest staging of each thread."""
     staged = distinct_staged(Inputs(spark, data_dir).staged_posts)
-    w = Window.partitionBy("collection", "key").orderBy(F.col("staged_at").desc(), F.col("_id").desc())
-    latest = staged.withColumn("_n", F.row_number().over(w)).where((F.col("_n") == 1) & F.col("value").isNotNull())
+    latest = (staged.groupBy("collection", "key")
+              .agg(F.max_by("value", F.struct("staged_at", "_id")).alias("value"))
+              .where(F.col("value").isNotNull()))
     return latest.groupBy(F.col("value.user").alias("user"), "collection").agg(
         F.count(F.lit(1)).alias("threads"),
         F.sum(F.when(F.col("value.comment_comment").isNull(), F.lit(0))
@@ -185,7 +185,7 @@ def post_file_rows(files: DataFrame, tokenizer) -> DataFrame:
 
     Per path the earliest version; malformed posts and dates that are not a
     month-day time are rejected."""
-    parsed = crawl.parse_post_files(crawl.one_version_per_path(files))
+    parsed = crawl.parse_post_files(spread(crawl.one_version_per_path(files)))
     ts, bad_date = yearless_post_time(F.col("date"))
     dated = parsed.withColumn("timestamp", F.when(F.col("ok"), ts)).withColumn(
         "reason", F.when(~F.col("ok"), F.col("reason")).when(F.col("timestamp").isNull(), "bad_date"))

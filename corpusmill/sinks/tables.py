@@ -16,7 +16,7 @@ previous version in place. One writer at a time is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,13 +119,18 @@ class VersionedTable:
         self.write_version(kept.unionByName(self._shape(batch)))
         return int(seen.get.get("rows", 0) or 0)
 
-    def upsert(self, df: DataFrame, keys: list[str], order_by: list) -> None:
-        """Keep, per key, the row that sorts first by ``order_by`` (descending
-        columns for "latest wins") among stored and new rows; write a new version.
-        Applying the same rows again gives the same table."""
+    def upsert(self, df: DataFrame, keys: list[str], latest: list[str]) -> None:
+        """Keep, per key, the row with the largest ``latest`` columns (compared
+        in order) among stored and new rows; write a new version. Applying the
+        same rows again gives the same table.
+
+        The winner is picked by a ``max_by`` aggregate, which combines map-side,
+        so a key re-staged very many times does not gather on one task."""
         both = self.read().unionByName(self._shape(df))
-        w = Window.partitionBy(*keys).orderBy(*order_by)
-        winners = both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+        names = [f.name for f in self.schema.fields]
+        winners = (both.groupBy(*keys)
+                   .agg(F.max_by(F.struct(*names), F.struct(*latest)).alias("_row"))
+                   .select("_row.*"))
         self.write_version(winners)
 
     def drop_where(self, condition) -> None:

@@ -64,27 +64,43 @@ def file_name(src_file: Column) -> Column:
 
 def distinct_versions(files: DataFrame) -> DataFrame:
     """One row per (src_file, modified): a path and its arrival time fix a
-    version, and exact repeats of a row collapse. The aggregate combines
-    copies map-side, so even a file copied many times reaches the shuffle
-    about once per input partition."""
-    return files.dropDuplicates(["src_file", "modified"])
+    version, and exact repeats of a row collapse.
+
+    Without content (a listing), this is a plain map-side-combined distinct.
+    With content, one representative row per version is chosen on keys only
+    and the rows are semi-joined to it, so the bytes are shuffled once and
+    never sorted by an aggregate; copies of one file spread over tasks by
+    their row id instead of gathering on one.
+    """
+    if "content" not in files.columns:
+        return files.dropDuplicates(["src_file", "modified"])
+    return one_version_per_path(files, per_version=True)
 
 
 def one_version_per_path(files: DataFrame, latest: bool = False,
-                         exclude_paths: DataFrame | None = None) -> DataFrame:
-    """The earliest (or latest) version of each path, exact copies collapsed.
+                         exclude_paths: DataFrame | None = None,
+                         per_version: bool = False) -> DataFrame:
+    """The earliest (or latest) version of each path, exact copies collapsed
+    (with ``per_version``: every version once).
 
-    The version is chosen on keys only, with a partial aggregate per path, so a
-    path with very many versions costs one small row per input partition;
+    The choice is made on (path, time, row id) keys with partial aggregates,
+    so a path with very many versions costs one small row per input partition;
     ``exclude_paths`` (a ``src_file`` column) is removed on those keys too.
-    File rows then meet the chosen keys in a semi join on (src_file, modified),
-    the same partitioning as the de-duplication, so content moves once.
+    File rows then meet the chosen keys in one semi join, so content moves
+    once. Row ids come from the scan and are stable across re-execution.
     """
-    pick = F.max("modified") if latest else F.min("modified")
-    keys = files.groupBy("src_file").agg(pick.alias("modified"))
+    ided = files.withColumn("_row", F.monotonically_increasing_id())
+    keys = ided.select("src_file", "modified", "_row")
+    if per_version:
+        chosen = keys.groupBy("src_file", "modified").agg(F.min("_row").alias("_row"))
+    else:
+        pick = F.max if latest else F.min
+        chosen = (keys.groupBy("src_file")
+                  .agg(pick(F.struct("modified", "_row")).alias("_v"))
+                  .select("src_file", "_v.modified", "_v._row"))
     if exclude_paths is not None:
-        keys = keys.join(exclude_paths.select("src_file").distinct(), "src_file", "left_anti")
-    return distinct_versions(files).join(keys, ["src_file", "modified"], "left_semi")
+        chosen = chosen.join(exclude_paths.select("src_file").distinct(), "src_file", "left_anti")
+    return ided.join(chosen, ["src_file", "modified", "_row"], "left_semi").drop("_row")
 
 
 def has_txt_extension(src_file: Column) -> Column:

@@ -27,8 +27,8 @@ def test_versioned_table_operations(spark, scratch):
     assert table.replace(spark.createDataFrame([("a", 7, 3)], SCHEMA), ["k"]) == 1
     assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 7), ("b", 2), ("c", 3)]
     late = spark.createDataFrame([("b", 5, 0), ("c", 6, 9)], SCHEMA)
-    table.upsert(late, ["k"], [F.col("at").desc()])
-    table.upsert(late, ["k"], [F.col("at").desc()])
+    table.upsert(late, ["k"], ["at"])
+    table.upsert(late, ["k"], ["at"])
     assert sorted((r["k"], r["v"]) for r in table.read().collect()) == [("a", 7), ("b", 2), ("c", 6)]
     table.drop_where(F.col("k").isin("a", "b"))
     assert [r["k"] for r in table.read().collect()] == ["c"]

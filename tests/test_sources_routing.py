@@ -1,7 +1,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
 
 from corpusmill.operators import routing
 from corpusmill.sources import crawl
