@@ -135,7 +135,7 @@ def filter_valid_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def retokenized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored document row re-tokenized from its text."""
     i = Inputs(spark, data_dir)
-    return i.tokenizer.add_tokens(spread(i.stored_docs), "text", "tokens")
+    return i.tokenizer.add_tokens(spread(i.stored_docs, "src_file"), "text", "tokens")
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -274,5 +274,5 @@ def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = (i.stored_docs.select(F.col("text"))
              .unionByName(i.staged_posts.dropDuplicates(["_id"]).select(F.col("value.content").alias("text")))
              .where(F.col("text").isNotNull()))
-    segmented = i.tokenizer.add_tokens(spread(texts), "text", "tokens", stopwords=False).select("tokens")
+    segmented = i.tokenizer.add_tokens(spread(texts, "text"), "text", "tokens", stopwords=False).select("tokens")
     return discover(segmented, i.lexicon)

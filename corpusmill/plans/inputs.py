@@ -74,7 +74,7 @@ class Inputs:
         """Distinct ``.txt`` versions that are not post files (unrouted included)."""
         files = self.routed_files().where(has_txt_extension(F.col("src_file")))
         files = files.where(F.col("kind").isNull() | (F.col("kind") != POST_KIND))
-        return spread(distinct_versions(files))
+        return spread(distinct_versions(files), "src_file")
 
     def page_records(self) -> DataFrame:
         """parse_crawl_records over the page versions (``ok`` false included)."""
@@ -88,16 +88,17 @@ class Inputs:
         """Distinct ``.txt`` versions routed to the post kind."""
         files = self.routed_files(keep_unrouted=False)
         files = files.where(has_txt_extension(F.col("src_file")) & (F.col("kind") == POST_KIND))
-        return spread(distinct_versions(files))
+        return spread(distinct_versions(files), "src_file")
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread rows over at least the cluster's default parallelism before
     CPU-heavy per-row work. Large inputs already arrive in many partitions
     and pass through unchanged; only a small input read as one or two splits
-    is redistributed (round-robin)."""
+    is redistributed, by a hash of ``key`` (round-robin would first sort the
+    rows, content included, to stay deterministic on retry)."""
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, key)

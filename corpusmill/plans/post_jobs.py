@@ -110,7 +110,7 @@ def enriched_pending(spark: SparkSession, data_dir: str, collections: list[str])
     """Pending rows of the collections with reason, text, timestamp and tokens."""
     i = Inputs(spark, data_dir)
     staged = pending_rows(distinct_staged(i.staged_posts)).where(F.col("collection").isin(*collections))
-    return enrich_rows(spread(staged), i.tokenizer)
+    return enrich_rows(spread(staged, "_id"), i.tokenizer)
 
 
 def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
@@ -157,7 +157,7 @@ def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
     i = Inputs(spark, data_dir)
     staged = distinct_staged(i.staged_posts).where(F.col("value.content").isNotNull())
-    bodies = spread(staged).select("_id", F.col("value.content").alias("content"))
+    bodies = spread(staged, "_id").select("_id", F.col("value.content").alias("content"))
     return i.tokenizer.add_tokens(bodies, "content", "tokens", stopwords=False).select("_id", "tokens")
 
 
@@ -185,7 +185,7 @@ def post_file_rows(files: DataFrame, tokenizer) -> DataFrame:
 
     Per path the earliest version; malformed posts and dates that are not a
     month-day time are rejected."""
-    parsed = crawl.parse_post_files(spread(crawl.one_version_per_path(files)))
+    parsed = crawl.parse_post_files(spread(crawl.one_version_per_path(files), "src_file"))
     ts, bad_date = yearless_post_time(F.col("date"))
     dated = parsed.withColumn("timestamp", F.when(F.col("ok"), ts)).withColumn(
         "reason", F.when(~F.col("ok"), F.col("reason")).when(F.col("timestamp").isNull(), "bad_date"))
