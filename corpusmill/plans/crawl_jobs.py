@@ -11,6 +11,7 @@ from corpusmill.functions.urls import url_domain
 from corpusmill.operators import routing
 from corpusmill.operators.validation import validate_versions
 from corpusmill.plans.inputs import Inputs
+from corpusmill.session import run_dir
 from corpusmill.sources import crawl
 
 
@@ -98,9 +99,20 @@ def yearless_post_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_crawl_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One outcome per crawl file version: skipped, rejected with a reason, or accepted."""
+    """One outcome per crawl file version: skipped, rejected with a reason, or
+    accepted. Outcomes are written once to the shared folder (rejected
+    versions form the quarantine table) and read back from there."""
     i = Inputs(spark, data_dir)
-    return validate_versions(i.routed_files()).select("src_file", "modified", "kind", "status", "reason")
+    outcomes = validate_versions(i.routed_files()).select("src_file", "modified", "kind", "status", "reason")
+    path = run_dir(spark, "crawl-outcomes")
+    outcomes.write.partitionBy("status").parquet(path)
+    written = spark.read.schema(outcomes.schema).parquet(path)
+    return written.select("src_file", "modified", "kind", "status", "reason")
+
+
+def quarantined_crawl_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected versions of a validation run written to ``path``."""
+    return spark.read.parquet(path).where("status = 'rejected'")
 
 
 def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
