@@ -125,10 +125,8 @@ def reject_reasons_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_volume_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Versions, paths, bytes and share of all routed versions per kind and
-    host directory. The share uses a window over the small grouped result,
-    not a second pass over the files."""
-    from pyspark.sql import Window
-
+    host directory. The total for the share is one distributed sum over the
+    grouped result, so no single task ever holds every host."""
     i = Inputs(spark, data_dir)
     files = i.crawl_files.drop("content")
     routed = routing.add_route(files, i.routes)
@@ -139,5 +137,5 @@ def crawl_volume_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("src_file").alias("paths"),
         F.sum("length").alias("bytes"),
     )
-    everything = Window.partitionBy()
-    return grouped.withColumn("share", F.col("files") / F.sum("files").over(everything))
+    total = grouped.agg(F.sum("files")).first()[0] or 0
+    return grouped.withColumn("share", F.col("files") / F.lit(float(total)) if total else F.lit(None).cast("double"))
