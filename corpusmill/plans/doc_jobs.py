@@ -276,3 +276,13 @@ def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
              .where(F.col("text").isNotNull()))
     segmented = i.tokenizer.add_tokens(spread(texts, "text"), "text", "tokens", stopwords=False).select("tokens")
     return discover(segmented, i.lexicon)
+
+
+def load_stopwords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stoplist: distinct non-empty stripped lines of the stopword file."""
+    return Inputs(spark, data_dir).stopwords
+
+
+def load_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user lexicon: one row per word with the frequency of its last line."""
+    return Inputs(spark, data_dir).lexicon

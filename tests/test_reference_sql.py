@@ -15,6 +15,10 @@ JOBS = {
     "scan_crawl_tree": crawl_jobs.scan_crawl_tree,
     "latest_file_versions": crawl_jobs.latest_file_versions,
     "route_sources": crawl_jobs.route_sources,
+    "routing_conflicts": crawl_jobs.routing_conflicts,
+    "path_keywords": post_jobs.path_keywords_job,
+    "remove_stopwords": doc_jobs.remove_stopwords,
+    "load_stopwords": doc_jobs.load_stopwords,
     "crawl_volume_by_host": crawl_jobs.crawl_volume_by_host,
     "stale_stored_documents": crawl_jobs.stale_stored_documents,
     "unseen_files": doc_jobs.unseen_files,
