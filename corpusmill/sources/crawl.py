@@ -124,7 +124,7 @@ def scan_crawl_tree(files: DataFrame) -> DataFrame:
     visible = files.where(~file_name(F.col("src_file")).rlike(r"^[_.]"))
     return visible.groupBy("src_file").agg(
         F.max("modified").alias("modified"),
-        F.max_by(F.struct("modified", "length"), F.struct("modified", "length"))["length"].alias("length"),
+        F.max_by("length", "modified").alias("length"),
     )
 
 
