@@ -9,7 +9,7 @@ is never cut, so one that is longer than a block forms a block of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +50,15 @@ class WordBlock:
     hashes: np.ndarray
     starts: np.ndarray
     counts: np.ndarray
+    _bytes: tuple = field(default=(), repr=False)
+
+    def beginnings(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Indices of the words of at least ``n`` bytes, and the hashes of their first
+        ``n`` bytes, each as if these were a word."""
+        begins, ends, sums, down = self._bytes
+        long = np.flatnonzero(ends - begins >= n)
+        at = begins[long]
+        return long, mix((sums[at + n] - sums[at]) * down[at])
 
     def rows(self) -> np.ndarray:
         """Row of each word, counted from ``first``."""
@@ -100,4 +109,4 @@ class WordHasher:
         np.cumsum(letters * self._up[:len(data)], out=sums[1:])
         hashes = mix((sums[ends] - sums[begins]) * self._down[begins])
         starts = np.searchsorted(begins, offsets[:-1])
-        return WordBlock(first, hashes, starts, np.diff(np.append(starts, len(begins))))
+        return WordBlock(first, hashes, starts, np.diff(np.append(starts, len(begins))), (begins, ends, sums, self._down))
