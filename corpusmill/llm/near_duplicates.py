@@ -40,6 +40,8 @@ SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
 #: Documents to be compared are picked by a broadcast join up to this number, beyond it by a shuffled one.
 BROADCAST_KEYS = 1_000_000
+#: Texts whose darts are in memory together: each takes about a thousand, however short it is.
+DART_BYTES, DART_ROWS = 1 << 19, 500
 
 _STEPS = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(20)])
@@ -110,7 +112,7 @@ def _with_bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher()
     for batch in batches:
         keys, texts = batch.column(0), batch.column(1)
-        for block in hasher.blocks(texts):
+        for block in hasher.blocks(texts, DART_BYTES, DART_ROWS):
             n = len(block.counts)
             rows, elements, _ = shingles(block)
             bands = band_hashes(dart_signatures(rows, elements, np.ones(len(rows)), n, BANDS * BAND_ROWS), BANDS)

@@ -82,14 +82,16 @@ class WordHasher:
     def __init__(self) -> None:
         self._up = self._down = np.zeros(0, np.uint64)
 
-    def blocks(self, texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[WordBlock]:
-        """The words of every row, in order. A null text has none."""
+    def blocks(self, texts: pa.Array, block_bytes: int = BLOCK_BYTES, block_rows: int = 1 << 30) -> Iterator[WordBlock]:
+        """The words of every row, in order, in blocks of about so many bytes or
+        rows at most. A null text has none."""
         texts = pc.fill_null(texts, "").cast(pa.large_string())
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset: texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1)
+            last = min(last, first + block_rows)
             yield self._block(first, data[offsets[first]: offsets[last]], offsets[first: last + 1] - offsets[first])
             first = last
 
