@@ -8,6 +8,7 @@ work) without leaving the JVM.
 from __future__ import annotations
 
 import html.entities
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,14 +109,10 @@ _REFERENCE_PIECES = r"&#[0-9]+;|&#[xX][0-9A-Fa-f]+;|&[A-Za-z][A-Za-z0-9]*;|[^&]+
 
 
 def _named_entity_map() -> Column:
-    # The HTML 4 named character references from Python's standard library
-    # (252 names) plus '&apos;', mapped to their characters.
-    table = {f"&{name};": chr(code) for name, code in html.entities.name2codepoint.items()}
-    table["&apos;"] = "'"
-    args = []
-    for key in sorted(table):
-        args.extend([F.lit(key), F.lit(table[key])])
-    return F.create_map(*args)
+    # The HTML 5 named character references that end in a semicolon, from Python's
+    # standard library, as one constant map.
+    table = {f"&{name}": text for name, text in html.entities.html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(table)), "map<string,string>")
 
 
 def _codepoint_to_string(code: Column) -> Column:
@@ -132,8 +129,8 @@ def decode_entities(c: Column) -> Column:
     pieces = F.regexp_extract_all(c, F.lit(f"({_REFERENCE_PIECES})"), 1)
 
     def decode_piece(p: Column) -> Column:
-        decimal = F.regexp_extract(p, r"^&#([0-9]+);$", 1)
-        hexa = F.regexp_extract(p, r"^&#[xX]([0-9A-Fa-f]+);$", 1)
+        decimal = F.regexp_extract(p, r"^&#0*([0-9]+);$", 1)
+        hexa = F.regexp_extract(p, r"^&#[xX]0*([0-9A-Fa-f]+);$", 1)
         dec_value = F.when(F.length(decimal) > 7, F.lit(-1)).otherwise(decimal.try_cast("int"))
         hex_value = F.when(F.length(hexa) > 6, F.lit(-1)).otherwise(
             F.conv(hexa, 16, 10).try_cast("int"))

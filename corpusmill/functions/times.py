@@ -48,10 +48,10 @@ def with_crawl_time(df: DataFrame, raw: str = "raw_time", lenient: bool = False,
     staged = df.withColumn("_ct_form", form).withColumn(
         "_ct_digits", F.when(F.col("_ct_form").isNotNull(), F.regexp_extract_all(s, F.lit("[0-9]+"), 0)))
 
-    digits = F.col("_ct_digits")
+    digits = F.transform("_ct_digits", lambda d: F.regexp_replace(d, "^0+(?=[0-9])", ""))
     fields = [F.when(F.length(F.get(digits, i)) <= 9, F.get(digits, i).try_cast("int")) for i in range(6)]
     y, mo, d, h, mi, sec = fields
-    fraction = F.coalesce(F.get(digits, 6), F.lit("0"))
+    fraction = F.coalesce(F.get("_ct_digits", 6), F.lit("0"))
     seconds = F.when(F.col("_ct_form") == "fraction",
                      F.concat(sec.cast("string"), F.lit("."), fraction).try_cast("decimal(16,6)")) \
         .otherwise(sec.cast("decimal(16,6)"))

@@ -30,5 +30,5 @@ def path_keywords(path: Column) -> Column:
 def last_repost_count(heat: Column) -> Column:
     """N of the last ``转发(N)`` in the heat text (newlines removed), else 0."""
     clean = F.regexp_replace(heat, "\n", "")
-    n = F.regexp_extract(clean, r"^.*转发\(([0-9]+)\)", 1)
+    n = F.regexp_extract(clean, r"(?s)^.*转发\(([0-9]+)\)", 1)
     return F.coalesce(F.when(n != "", n.try_cast("bigint")), F.lit(0).cast("bigint"))

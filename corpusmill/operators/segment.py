@@ -9,9 +9,8 @@ cost, the cut whose first differing piece is longer wins.
 
 Division of labour:
 
-* Spark splits text into runs with one JVM regex (``regexp_extract_all``) and
-  flags the runs that hold Han characters. Text without Han never reaches
-  Python.
+* Spark splits text into runs with one JVM regex (``regexp_extract_all``). Only
+  runs that hold Han characters are sent to Python; a text without any sends null.
 * A scalar pandas UDF (Arrow batches) runs the lattice search for the Han
   runs of each row. The lexicon is a small dictionary, checked against a size
   bound and shipped once per executor as a broadcast variable.
@@ -126,6 +125,13 @@ def _cut(run: str, costs: dict[str, int], fallback: int, max_len: int) -> list[s
     return pieces
 
 
+def han_runs(runs: Column) -> Column:
+    """What the Python step gets of a text: its Han runs, with null in place of
+    other runs, and null for a text without any."""
+    is_han = lambda r: r.rlike(r"\p{IsHan}")
+    return F.when(F.exists(runs, is_han), F.transform(runs, lambda r: F.when(is_han(r), r)))
+
+
 class Tokenizer:
     """Segments and tokenizes text columns with one lexicon and one stoplist.
 
@@ -152,22 +158,12 @@ class Tokenizer:
         self.stopwords = sorted(words)
         lex_bc = self._lex
 
-        @pandas_udf("array<string>")
-        def _cut_runs(runs: pd.Series, han: pd.Series) -> pd.Series:
+        @pandas_udf("array<array<string>>")
+        def _cut_runs(runs: pd.Series) -> pd.Series:
             costs, fallback, max_len = lex_bc.value
-            out = []
-            for rs, hs in zip(runs, han):
-                if rs is None:
-                    out.append(None)
-                    continue
-                tokens: list[str] = []
-                for r, h in zip(rs, hs):
-                    if h:
-                        tokens.extend(_cut(r, costs, fallback, max_len))
-                    else:
-                        tokens.append(r)
-                out.append(tokens)
-            return pd.Series(out)
+            return pd.Series([
+                None if rs is None else [None if r is None else _cut(r, costs, fallback, max_len) for r in rs]
+                for rs in runs])
 
         self._cut_runs = _cut_runs.asNondeterministic()
 
@@ -175,11 +171,9 @@ class Tokenizer:
         """Tokens of the text: whitespace dropped, Han runs cut by the lexicon,
         other runs whole. Concatenated, they give the text without whitespace."""
         runs = F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)
-        has_han = F.exists(runs, lambda r: r.rlike(r"\p{IsHan}"))
-        han = F.transform(runs, lambda r: r.rlike(r"\p{IsHan}"))
-        # Rows without any Han run skip the Python step entirely.
-        return F.when(text.isNull(), F.lit(None).cast("array<string>")).when(
-            has_han, self._cut_runs(runs, han)).otherwise(runs)
+        cuts = self._cut_runs(han_runs(runs))
+        merged = F.flatten(F.zip_with(runs, cuts, lambda run, cut: F.coalesce(cut, F.array(run))))
+        return F.when(cuts.isNull(), runs).otherwise(merged)
 
     def drop_stopwords(self, tokens: Column, strip: bool = True) -> Column:
         """Tokens stripped of whitespace, without empty ones and stopwords

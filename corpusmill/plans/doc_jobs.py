@@ -11,7 +11,8 @@ from corpusmill.functions.urls import url_domain
 from corpusmill.functions.times import with_crawl_time
 from corpusmill.operators.segment import remove_stopwords_frame
 from corpusmill.operators.segment import render_tokens as join_tokens
-from corpusmill.plans.inputs import DOC_COLUMNS, Inputs, spread
+from corpusmill.operators.partitioning import partitioned, spread
+from corpusmill.plans.inputs import DOC_COLUMNS, Inputs
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources.crawl import PAGE_KINDS
@@ -172,13 +173,14 @@ def _token_rows(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
 
 
 def token_counts_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences and document counts of each token per kind. Counts are
-    combined per document first, so a token common to every document is
-    pre-aggregated map-side instead of landing on one reducer row by row."""
-    rows = _token_rows(spark, data_dir, "kind")
-    per_doc = rows.groupBy("kind", "token", "_doc").agg(F.count(F.lit(1)).alias("n"))
-    return per_doc.groupBy("kind", "token").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("docs"))
+    """Occurrences and document counts of each token per kind, in one aggregate
+    that combines map-side: a document gives one row for each occurrence and one
+    for each of its distinct tokens."""
+    counted = lambda tokens, once: F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(once).alias("once")))
+    rows = retokenized(spark, data_dir).select(
+        "kind", F.explode(F.concat(counted("tokens", False), counted(F.array_distinct("tokens"), True))).alias("t"))
+    return rows.groupBy("kind", F.col("t.token").alias("token")).agg(
+        F.count_if(~F.col("t.once")).alias("occurrences"), F.count_if(F.col("t.once")).alias("docs"))
 
 
 def top_tokens_by_domain(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -271,10 +273,10 @@ def discover_new_words(spark: SparkSession, data_dir: str) -> DataFrame:
     from corpusmill.operators.newwords import discover_new_words as discover
 
     i = Inputs(spark, data_dir)
-    texts = (i.stored_docs.select(F.col("text"))
-             .unionByName(i.staged_posts.dropDuplicates(["_id"]).select(F.col("value.content").alias("text")))
+    texts = (spread(i.stored_docs, "src_file").select(F.col("text"))
+             .unionByName(partitioned(i.staged_posts, "_id").dropDuplicates(["_id"]).select(F.col("value.content").alias("text")))
              .where(F.col("text").isNotNull()))
-    segmented = i.tokenizer.add_tokens(spread(texts, "text"), "text", "tokens", stopwords=False).select("tokens")
+    segmented = i.tokenizer.add_tokens(texts, "text", "tokens", stopwords=False).select("tokens")
     return discover(segmented, i.lexicon)
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day, yearless_post_time
 from corpusmill.functions.urls import last_repost_count, path_keywords
+from corpusmill.operators.partitioning import partitioned
 from corpusmill.operators.threads import enrich_rows, reject_reason, thread_text
-from corpusmill.plans.inputs import Inputs, spread
+from corpusmill.plans.inputs import Inputs
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources import crawl
@@ -109,8 +110,8 @@ def upsert_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_pending(spark: SparkSession, data_dir: str, collections: list[str]) -> DataFrame:
     """Pending rows of the collections with reason, text, timestamp and tokens."""
     i = Inputs(spark, data_dir)
-    staged = pending_rows(distinct_staged(i.staged_posts)).where(F.col("collection").isin(*collections))
-    return enrich_rows(spread(staged, "_id"), i.tokenizer)
+    staged = pending_rows(distinct_staged(partitioned(i.staged_posts, "_id"))).where(F.col("collection").isin(*collections))
+    return enrich_rows(staged, i.tokenizer)
 
 
 def enrich_collection(spark: SparkSession, data_dir: str, collection: str) -> DataFrame:
@@ -156,8 +157,8 @@ def thread_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
     i = Inputs(spark, data_dir)
-    staged = distinct_staged(i.staged_posts).where(F.col("value.content").isNotNull())
-    bodies = spread(staged, "_id").select("_id", F.col("value.content").alias("content"))
+    staged = distinct_staged(partitioned(i.staged_posts, "_id")).where(F.col("value.content").isNotNull())
+    bodies = staged.select("_id", F.col("value.content").alias("content"))
     return i.tokenizer.add_tokens(bodies, "content", "tokens", stopwords=False).select("_id", "tokens")
 
 
@@ -185,7 +186,7 @@ def post_file_rows(files: DataFrame, tokenizer) -> DataFrame:
 
     Per path the earliest version; malformed posts and dates that are not a
     month-day time are rejected."""
-    parsed = crawl.parse_post_files(spread(crawl.one_version_per_path(files), "src_file"))
+    parsed = crawl.parse_post_files(crawl.one_version_per_path(files))
     ts, bad_date = yearless_post_time(F.col("date"))
     dated = parsed.withColumn("timestamp", F.when(F.col("ok"), ts)).withColumn(
         "reason", F.when(~F.col("ok"), F.col("reason")).when(F.col("timestamp").isNull(), "bad_date"))

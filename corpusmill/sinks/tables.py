@@ -103,9 +103,10 @@ class VersionedTable:
 
     def insert_new(self, df: DataFrame, keys: list[str]) -> int:
         """Append only rows whose key is not stored yet; the first write wins.
-        Returns the number of rows added. Replaying the same batch adds none."""
+        Of rows that repeat a key within the batch, one is added. Returns the number
+        of rows added. Replaying the same batch adds none."""
         current = self.read().select(*keys).distinct()
-        fresh = df.join(current, keys, "left_anti")
+        fresh = df.join(current, keys, "left_anti").dropDuplicates(keys)
         seen = Observation("inserted")
         self.append(fresh.observe(seen, F.count(F.lit(1)).alias("rows")))
         return int(seen.get.get("rows", 0) or 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusmill.functions.text import strip_ascii
+from corpusmill.operators.partitioning import partitioned
 
 CRAWL_SCHEMA = T.StructType([
     T.StructField("src_file", T.StringType()),
@@ -64,43 +65,29 @@ def file_name(src_file: Column) -> Column:
 
 def distinct_versions(files: DataFrame) -> DataFrame:
     """One row per (src_file, modified): a path and its arrival time fix a
-    version, and exact repeats of a row collapse.
-
-    Without content (a listing), this is a plain map-side-combined distinct.
-    With content, one representative row per version is chosen on keys only
-    and the rows are semi-joined to it, so the bytes are shuffled once and
-    never sorted by an aggregate; copies of one file spread over tasks by
-    their row id instead of gathering on one.
-    """
-    if "content" not in files.columns:
-        return files.dropDuplicates(["src_file", "modified"])
-    return one_version_per_path(files, per_version=True)
+    version, and exact repeats of a row collapse. Content moves once; a listing
+    without content is combined map-side instead."""
+    if "content" in files.columns:
+        files = partitioned(files, "src_file", "modified")
+    return files.dropDuplicates(["src_file", "modified"])
 
 
 def one_version_per_path(files: DataFrame, latest: bool = False,
-                         exclude_paths: DataFrame | None = None,
-                         per_version: bool = False) -> DataFrame:
-    """The earliest (or latest) version of each path, exact copies collapsed
-    (with ``per_version``: every version once).
-
-    The choice is made on (path, time, row id) keys with partial aggregates,
-    so a path with very many versions costs one small row per input partition;
-    ``exclude_paths`` (a ``src_file`` column) is removed on those keys too.
-    File rows then meet the chosen keys in one semi join, so content moves
-    once. Row ids come from the scan and are stable across re-execution.
+                         exclude_paths: DataFrame | None = None) -> DataFrame:
+    """The earliest (or latest) version of each path, exact copies collapsed.
+
+    The choice is made on (path, time) with a partial aggregate, so a path with
+    very many versions costs one small row per input partition; ``exclude_paths``
+    (a ``src_file`` column) is removed on those keys too. File rows then meet the
+    chosen keys in one semi join, so content moves once. The keys are values of
+    the rows themselves, so it does not matter how the input is partitioned.
     """
-    ided = files.withColumn("_row", F.monotonically_increasing_id())
-    keys = ided.select("src_file", "modified", "_row")
-    if per_version:
-        chosen = keys.groupBy("src_file", "modified").agg(F.min("_row").alias("_row"))
-    else:
-        pick = F.max if latest else F.min
-        chosen = (keys.groupBy("src_file")
-                  .agg(pick(F.struct("modified", "_row")).alias("_v"))
-                  .select("src_file", "_v.modified", "_v._row"))
+    pick = F.max if latest else F.min
+    chosen = files.groupBy("src_file").agg(pick("modified").alias("modified"))
     if exclude_paths is not None:
         chosen = chosen.join(exclude_paths.select("src_file").distinct(), "src_file", "left_anti")
-    return ided.join(chosen, ["src_file", "modified", "_row"], "left_semi").drop("_row")
+    return (partitioned(files, "src_file", "modified").join(chosen, ["src_file", "modified"], "left_semi")
+            .dropDuplicates(["src_file", "modified"]))
 
 
 def has_txt_extension(src_file: Column) -> Column:
@@ -198,11 +185,15 @@ def parse_post_files(files: DataFrame) -> DataFrame:
         *others, "_utf8",
         F.from_json("_text", POST_SCHEMA, {"mode": "PERMISSIVE",
                                             "columnNameOfCorruptRecord": "_corrupt_record"}).alias("_post"),
-        F.try_parse_json("_text").alias("_variant"))
+        # A parser stops after the first value. Text after it can close the list
+        # or the object around it, but not both.
+        F.try_parse_json(F.concat(F.lit("["), "_text", F.lit("]"))).alias("_list"),
+        F.try_parse_json(F.concat(F.lit('{"v":'), "_text", F.lit("}"))).alias("_object"))
     # The reader turns a number or an object into text for a string field, so
     # the JSON types are checked on a variant parse of the same text.
-    variant = F.col("_variant")
-    is_object = F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
+    variant = F.try_variant_get(F.col("_object"), "$.v", "variant")
+    alone = F.col("_list").isNotNull() & F.try_variant_get(F.col("_list"), "$[1]", "variant").isNull()
+    is_object = alone & F.coalesce(F.schema_of_variant(variant).startswith("OBJECT"), F.lit(False))
     strings = F.lit(True)
     for name in ("content", "date", "heat"):
         strings = strings & F.coalesce(
