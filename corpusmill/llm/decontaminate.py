@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.llm.tables import read_table
+from corpusmill.llm.tables import read_table, set_aside
 from corpusmill.llm.words import WordBlock, WordHasher, mix
 
 WINDOW = 10
@@ -222,8 +222,8 @@ def _union(a: list[dict], b: list[dict]) -> list[dict]:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents that share no window with any benchmark item, columns unchanged."""
-    return (benchmark_matches(docs, benchmark, window)
-            .where(F.size("benchmark_match.spans") == 0).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    docs, restored = set_aside(docs, "text")
+    return restored(benchmark_matches(docs, benchmark, window).where(F.size("benchmark_match.spans") == 0))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

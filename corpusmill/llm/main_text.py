@@ -5,7 +5,7 @@ them, tags score a little below zero, and one linear scan finds the region with
 the highest sum. What elements count comes from labelled pages: those that mark
 their main text with ``article``. For each element name and class, the weight is
 the log-odds of words being inside that text. Names that usually stand for
-menus, adverts, forms and the like start out negative.
+menus, adverts, forms and the like are always negative.
 
 Blocks of the region that lie in such elements are left out. Character references
 are decoded, white space within a block is one space, and blocks are joined by
@@ -36,6 +36,8 @@ BOILERPLATE = frozenset("""ad ads advert advertisement advertising aside banner
 consent cookie cookies disqus footer form gdpr head header login masthead menu modal nav navbar navigation newsletter notice pager
 pagination popup promo related replies reply select share sharing sidebar signup social sponsor sponsored subscribe textarea
 title toolbar widget""".split())
+#: Of these, names that stand for headlines when they are classes.
+HEADLINES = frozenset({".head", ".header", ".title"})
 #: Pages that the weights are learned from, drawn by a hash.
 MAX_LABELLED = 5_000
 MAX_FEATURES = 2_000
@@ -59,9 +61,13 @@ def features_of(name: str, attributes: str) -> tuple[str, ...]:
     return (*named, *sorted(f".{w}" for w in words))
 
 
+def speaks_against(feature: str) -> bool:
+    return feature.lstrip(".") in BOILERPLATE and feature not in HEADLINES
+
+
 def element_weight(features: tuple[str, ...], weights: dict[str, float]) -> float:
     """The lowest weight, if any is negative, else the highest."""
-    own = [weights.get(f, -3.0 if f.lstrip(".") in BOILERPLATE else 0.0) for f in features]
+    own = [weights.get(f, -3.0 if speaks_against(f) else 0.0) for f in features]
     return min(own) if min(own) < 0 else max(own)
 
 
@@ -166,8 +172,9 @@ def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[st
     base = odds(inside, total - inside)
     weights = {}
     for r in rows:
-        seed = -3.0 if r["feature"].lstrip(".") in BOILERPLATE else 0.0
-        weights[r["feature"]] = max(-5.0, min(5.0, odds(r["inside"], r["n"] - r["inside"]) - base + seed))
+        # an article may hold adverts and forms, which its label doesn't tell apart
+        most = -3.0 if speaks_against(r["feature"]) else 5.0
+        weights[r["feature"]] = max(-5.0, min(most, odds(r["inside"], r["n"] - r["inside"]) - base))
     return {f: w for f, w in weights.items() if f not in ("html", "body")}
 
 

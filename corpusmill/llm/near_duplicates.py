@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm.components import components
-from corpusmill.llm.tables import read_table, stored, text_or_empty
+from corpusmill.llm.tables import read_table, set_aside, stored, text_or_empty
 from corpusmill.llm.words import WordBlock, WordHasher, mix
 
 SHINGLE_WORDS = 5
@@ -194,8 +194,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     name = lambda column: F.coalesce(column.cast("string"), F.lit(""))
     kept = classes.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("key").alias("_key"))
     kept = kept.select("_key", name(F.col("class_id")).alias("_id"))
+    docs, restored = set_aside(docs, "doc_id", "text")
     keyed = docs.withColumns({"_key": F.unhex(F.md5(text_or_empty())), "_id": name(F.col("doc_id"))})
-    return keyed.join(kept, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return restored(keyed.join(kept, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"]))
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import read_table, text_or_empty
+from corpusmill.llm.tables import read_table, set_aside, text_or_empty
 
 #: Kind: what leads to a secret, the secret, and the least length of the secret.
 PATTERNS = {
@@ -89,13 +89,23 @@ def train(docs: DataFrame, max_sample: int = MAX_SAMPLE) -> list[float]:
     labelled = spans.select(F.explode(F.concat(F.transform("_known", lambda s: F.struct(F.lit(1).alias("random"), s["value"].alias("value"))),
                                                F.transform("_candidates", lambda s: F.struct(F.lit(0).alias("random"), s["value"].alias("value"))))).alias("s"))
     counted = labelled.distinct().select("s.random", F.explode(_pairs(F.col("s.value"))).alias("pair")).groupBy("random", "pair").count().collect()
-    counts = [[0.5] * (n * n) for _ in range(2)]
+    counts = [[0] * (n * n) for _ in range(2)]
     for row in counted:
         counts[row["random"]][row["pair"]] += row["count"]
-    if len({row["random"] for row in counted}) < 2:
+    if not all(map(sum, counts)):
         return [0.0] * (n * n)
-    totals = [[sum(c[i * n: (i + 1) * n]) for i in range(n)] for c in counts]
-    return [math.log(counts[1][i] / totals[1][i // n]) - math.log(counts[0][i] / totals[0][i // n]) for i in range(n * n)]
+    random, ordinary = _transitions(counts[1]), _transitions(counts[0])
+    return [math.log(a / b) for a, b in zip(random, ordinary)]
+
+
+def _transitions(counts: list[int], weight: float = 5.0) -> list[float]:
+    """The probability of the second letter of each pair after the first. What is
+    rare after a letter leans on how common it is altogether."""
+    n = len(LETTERS)
+    total = sum(counts)
+    common = [(sum(counts[i::n]) + 0.5) / (total + 0.5 * n) for i in range(n)]
+    after = [sum(counts[i * n: (i + 1) * n]) for i in range(n)]
+    return [(c + weight * common[i % n]) / (after[i // n] + weight) for i, c in enumerate(counts)]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -> DataFrame:
@@ -113,6 +123,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], margin: float = MARGIN) -
 def mask_secrets(docs: DataFrame, ratios: list[float], mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``, and ``n_chars``, if
     there is one, set to the new length. Texts without secrets stay as they are."""
+    docs, restored = set_aside(docs, "text", "n_chars")
     found = find_secrets(docs, ratios).withColumn("_cut", F.expr("""
         aggregate(secrets, named_struct('at', 0, 'parts', cast(array() AS array<string>)),
             (s, x) -> named_struct('at', greatest(s.at, x.end),
@@ -122,7 +133,7 @@ def mask_secrets(docs: DataFrame, ratios: list[float], mask: str = "[secret]") -
     out = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return restored(out)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,3 +25,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def text_or_empty(name: str = "text"):
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
+
+
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``docs`` with all columns but the ``used`` ones renamed, so that no column
+    added on the way can meet one of the same name, and the function that brings
+    back the columns of ``docs`` under their names, and no others."""
+    inner = [c if c in used else f"aside_{i}" for i, c in enumerate(docs.columns)]
+    names = docs.columns
+    return docs.toDF(*inner), lambda df: df.select(*[F.col(i).alias(c) for i, c in zip(inner, names)])

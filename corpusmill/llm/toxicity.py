@@ -26,13 +26,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.llm.tables import read_table, stored, text_or_empty
+from corpusmill.llm.tables import read_table, set_aside, stored, text_or_empty
 from corpusmill.llm.words import WordHasher
 
 #: Insults in plain use.
-INSULTS = """asshole bastard bitch clown creep cretin crap damn disgusting dumb dumbass filth freak fuck fucking
-hate idiot idiotic imbecile jerk kill loser lunatic moron pathetic pervert pig prick rat retard scum shit shut
-slut stupid sucker trash ugly vermin whore worthless""".split()
+INSULTS = """asshole bastard bitch clown cretin disgusting dumbass fuck fucking idiot idiotic imbecile loser moron
+pathetic prick retard scum shit slut stupid sucker trash vermin whore worthless""".split()
+#: Words that are often, but not always, meant as abuse.
+HARSH = "crap creep damn dumb filth freak hate jerk kill lunatic pervert pig rat shut ugly".split()
 #: Shapes of abuse, as regular expressions over the text as written.
 PATTERNS = {
     "address": r"(?i)\byou(?:'re| are)? (?:all )?(?:an? )?(?:such )?(?:an? )?(?:idiot|moron|loser|clown|pig|rat|freak)",
@@ -42,6 +43,8 @@ PATTERNS = {
 MAX_LABELLED = 10_000
 MAX_STEMS = 200
 STEM_LENGTHS = range(4, 9)
+#: What an insult, a harsh word, a learned stem and a pattern weigh before data speak.
+PRIOR_WEIGHTS = (4.0, 1.0, 2.0, 3.0)
 THRESHOLD = 0.3
 
 
@@ -127,8 +130,8 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.nda
     share = np.ones(votes.shape[1])
     for _ in range(rounds):
         toxic, clean = posterior.sum() + 1e-9, (1 - posterior).sum() + 1e-9
-        spoke = (posterior @ votes + 0.5) / (toxic + 1)
-        false = ((1 - posterior) @ votes + 0.05) / (clean + 1)
+        spoke = (posterior @ votes + 0.05) / (toxic + 1)
+        false = ((1 - posterior) @ votes + 0.02) / (clean + 1)
         spoke = np.maximum(spoke, false)  # a voter may be useless but not reversed
         rest = votes - np.outer(posterior, spoke) - np.outer(1 - posterior, false)
         scale = np.sqrt((rest**2).mean(0)) + 1e-6
@@ -143,14 +146,17 @@ def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.nda
     return posterior, share
 
 
-def linear_classifier(signs: np.ndarray, labels: np.ndarray, penalty: float = 0.2, rounds: int = 30) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic regression on labels between 0 and 1, by Newton's method."""
+def linear_classifier(signs: np.ndarray, labels: np.ndarray, prior: np.ndarray, penalty: float = 0.2,
+                      rounds: int = 30) -> tuple[np.ndarray, float]:
+    """Weights and bias of a logistic regression on labels between 0 and 1, by
+    Newton's method. Signs that few rows have keep close to their ``prior`` weight."""
     x = np.hstack([signs.astype(float), np.ones((len(signs), 1))])
     ridge = np.append(np.full(signs.shape[1], penalty), 1e-3)
-    w = np.zeros(x.shape[1])
+    rest = np.append(prior, -3.0)
+    w = rest.copy()
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (labels - p) - ridge * w)
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge), x.T @ (labels - p) - ridge * (w - rest))
         w += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-6:
             break
@@ -166,7 +172,9 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
         marks = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(max_labelled / n * (1 << 20)))
     marked = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(marks), "doc_id").select("text", "toxic")
     marked = stored(marked, "marked")
-    known = Signs.of(INSULTS, telling_stems(marked))
+    stems = telling_stems(marked)
+    known = Signs.of(INSULTS + HARSH, stems)
+    prior = np.repeat(PRIOR_WEIGHTS, (len(INSULTS), len(HARSH), len(stems), len(PATTERNS)))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -181,12 +189,12 @@ def train(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED)
     # equal rows of signs count together, so what comes here is small
     seen = marked.mapInArrow(look, "signs binary, toxic int").groupBy("signs", "toxic").count().collect()
     if not seen:
-        return Scorer(known, np.full(known.size + len(PATTERNS), 3.0), -3.0)
+        return Scorer(known, prior, -3.0)
     times = [r["count"] for r in seen]
     signs = np.repeat(np.array([np.frombuffer(r["signs"], np.uint8) for r in seen]), times, 0)
     marks = np.repeat([r["toxic"] for r in seen], times)
     posterior, _ = label_model(np.column_stack([marks, signs]))
-    weights, bias = linear_classifier(signs, posterior)
+    weights, bias = linear_classifier(signs, posterior, prior)
     return Scorer(known, weights, bias)
 
 
@@ -225,5 +233,5 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, scorer: Scorer, threshold: float = THRESHOLD) -> DataFrame:
     """The documents that score below ``threshold``, columns unchanged."""
-    column = "toxicity_of_text"
-    return add_toxicity(docs, scorer, column).where(F.col(column) < threshold).drop(column)
+    docs, restored = set_aside(docs, "text")
+    return restored(add_toxicity(docs, scorer).where(F.col("toxicity") < threshold))
