@@ -26,11 +26,12 @@ _SIX_GROUPS_FRACTION = _SIX_GROUPS + r"\.([0-9]{1,6})\z"
 
 
 def with_crawl_time(df: DataFrame, raw: str = "raw_time", lenient: bool = False,
-                    timestamp: str = "timestamp", rejected: str = "rejected") -> DataFrame:
+                    timestamp: str = "timestamp", rejected: str = "rejected",
+                    zone: str = "UTC") -> DataFrame:
     """Add the parsed crawl header time and its rejection flag.
 
     Strict forms: ``digits.digits`` epoch seconds, or exactly six digit groups
-    separated by non-digits (year, month, day, hour, minute, second, in UTC).
+    separated by non-digits (year, month, day, hour, minute, second, in ``zone``).
     With ``lenient`` also whole-second epochs and six groups followed by a
     fraction of one to six digits. Anything else is null and accepted; a form
     that names an impossible instant rejects.
@@ -57,7 +58,7 @@ def with_crawl_time(df: DataFrame, raw: str = "raw_time", lenient: bool = False,
         .otherwise(sec.cast("decimal(16,6)"))
     valid_wall = (y.between(1, 9999) & mo.between(1, 12) & d.between(1, 31)
                   & h.between(0, 23) & mi.between(0, 59) & sec.between(0, 59))
-    wall = F.when(valid_wall, F.try_make_timestamp(y, mo, d, h, mi, seconds, F.lit("UTC")))
+    wall = F.when(valid_wall, F.try_make_timestamp(y, mo, d, h, mi, seconds, F.lit(zone)))
     epoch_seconds = s.try_cast("decimal(20,6)")
     epoch_ok = (epoch_seconds >= F.lit(MIN_EPOCH_SECONDS)) & (epoch_seconds < F.lit(END_EPOCH_SECONDS))
     epoch = F.when(epoch_ok, F.timestamp_seconds(epoch_seconds))
