@@ -18,7 +18,7 @@ from corpusmill.operators.threads import thread_text
 from corpusmill.plans.doc_jobs import retokenized
 from corpusmill.plans.inputs import Inputs
 from corpusmill.plans.post_jobs import ingest_post_files, path_keywords_job
-from corpusmill.session import run_dir
+from corpusmill.session import run_dir, stored
 from corpusmill.sources.staging import scan_staged_posts
 
 DOC_KEY = ["kind", "src_file", "stored_at"]
@@ -28,17 +28,11 @@ CRAWLER_ZONE = "+08:00"
 KEYWORDS_PER_PASS = 100_000
 
 
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words of each stored document that are most characteristic of it:
     frequent in it, rare in others (``f * ln(N / n)``)."""
     docs = retokenized(spark, data_dir).where(F.size("tokens") > 0).select(*DOC_KEY, "tokens")
-    docs = _kept(docs, "tokenized")
+    docs = stored(docs, "tokenized")
     total = docs.count()
     counts = docs.select(*DOC_KEY, F.explode("tokens").alias("token")).groupBy(*DOC_KEY, "token").agg(F.count(F.lit(1)).alias("occurrences"))
     holding = docs.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
@@ -78,7 +72,7 @@ def build_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("timestamp") - F.expr("INTERVAL 8 HOURS")).alias("at"), "keywords", F.col("retweet").alias("retweet_num"),
         F.col("content").alias("text"), "tokens")
     feed = threads.unionByName(files).withColumn("created_at", F.unix_micros("at") / F.lit(1e6))
-    return _kept(feed.select("origin", "post_id", "source", "user", "content", "created_at", "keywords", "retweet_num", "text", "tokens"), "post-feed")
+    return stored(feed.select("origin", "post_id", "source", "user", "content", "created_at", "keywords", "retweet_num", "text", "tokens"), "post-feed")
 
 
 def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +125,7 @@ def articles_for_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     searches = (path_keywords_job(spark, data_dir).select(items.alias("words")).where(F.size("words") > 0)
                 .select(F.array_join("words", " ").alias("search"), "words").dropDuplicates(["search"]))
     # a keyword is matched without case, but counts once for each way a search spells it
-    asked = _kept(searches.select("search", F.explode("words").alias("word"))
+    asked = stored(searches.select("search", F.explode("words").alias("word"))
                   .withColumn("keyword", F.translate("word", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")), "searches")
     docs = spread(i.stored_docs, "src_file").where(F.col("text") != "").select(*DOC_KEY, "text")
     total = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.length("text")).alias("mean")).first()
@@ -144,7 +138,7 @@ def articles_for_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> Da
         found = own if found is None else found if own is None else found.union(own)
     if found is None:
         found = docs.limit(0).select(*DOC_KEY, F.lit("").alias("keyword"), F.lit(0).cast("bigint").alias("f"), F.lit(0).cast("bigint").alias("length"))
-    found = _kept(found, "keyword-places")
+    found = stored(found, "keyword-places")
     rare = found.groupBy("keyword").agg(F.count(F.lit(1)).alias("n"))
     f, n = F.col("f"), F.col("n")
     weight = F.log(1 + (total["n"] - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * F.col("length") / F.lit(total["mean"] or 1.0))
@@ -165,7 +159,7 @@ def article_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     hidden = F.regexp_replace(F.regexp_replace("html", r"(?i)<article(?=[\s/>])[^>]*>", "<div>"), r"(?i)</article(?=[\s/>])[^>]*>", "</div>")
     read = with_article_text(pages.select("page_id", truth.alias("truth"), hidden.alias("html"))).select("page_id", "truth", "text")
     words = lambda c: F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
-    read = _kept(read.select("page_id", words(F.col("truth")).alias("truth"), words(F.col("text")).alias("found")), "article-words")
+    read = stored(read.select("page_id", words(F.col("truth")).alias("truth"), words(F.col("text")).alias("found")), "article-words")
     tagged = lambda side: F.transform(side, lambda w: F.struct(w.alias("word"), F.lit(side).alias("side")))
     common = (read.select("page_id", F.explode(F.concat(tagged("truth"), tagged("found"))).alias("w")).groupBy("page_id", "w.word")
               .agg(F.least(F.count_if(F.col("w.side") == "truth"), F.count_if(F.col("w.side") == "found")).alias("n"))
