@@ -15,8 +15,9 @@ from corpusmill.llm.decontaminate import remove_contaminated
 from corpusmill.llm.near_duplicates import drop_near_duplicates
 from corpusmill.llm.secrets import mask_secrets
 from corpusmill.llm.secrets import train as train_secret_models
-from corpusmill.llm.tables import read_table, stored
+from corpusmill.llm.tables import read_table
 from corpusmill.llm.toxicity import drop_toxic, trained_on
+from corpusmill.session import stored
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

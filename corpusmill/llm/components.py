@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import stored
+from corpusmill.session import stored
 
 
 def _stars(links: DataFrame, both: bool) -> DataFrame:

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import read_table, stored, text_or_empty
+from corpusmill.llm.tables import read_table, text_or_empty
 from corpusmill.llm.words import WordHasher
+from corpusmill.session import stored
 
 #: Documents that the word statistics are taken from, drawn by a hash.
 MAX_SAMPLE = 20_000

@@ -31,8 +31,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm.components import components
-from corpusmill.llm.tables import read_table, set_aside, stored, text_or_empty
+from corpusmill.llm.tables import read_table, set_aside, text_or_empty
 from corpusmill.llm.words import WordBlock, WordHasher, mix
+from corpusmill.session import stored
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import read_table, stored
+from corpusmill.llm.tables import read_table
+from corpusmill.session import stored
 
 KINDS = ("email", "ip", "card", "phone")
 

@@ -17,7 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.llm.tables import read_table, stored, text_or_empty
+from corpusmill.llm.tables import read_table, text_or_empty
+from corpusmill.session import stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50

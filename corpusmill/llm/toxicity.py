@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusmill.llm.tables import read_table, set_aside, stored, text_or_empty
+from corpusmill.llm.tables import read_table, set_aside, text_or_empty
 from corpusmill.llm.words import WordHasher
+from corpusmill.session import stored
 
 #: Insults in plain use.
 INSULTS = """asshole bastard bitch clown cretin disgusting dumbass fuck fucking idiot idiotic imbecile loser moron
