@@ -14,9 +14,8 @@ those runs it measures
   and low when it is a fragment of a longer word.
 
 Candidates above all thresholds that are not lexicon words are returned.
-All steps are aggregations with map-side combining; the per-character
-frequency table is joined by broadcast, its size bounded by the number of
-Han code points.
+All steps are aggregations with map-side combining. The runs are stored once, and
+only strings that are frequent enough have their neighbours counted.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on distinct Han characters (Unicode has under 100,000).
-MAX_DISTINCT_CHARACTERS = 200_000
+from corpusmill.session import stored
+
 _BREAK = "\u0001"
 
 
@@ -41,10 +40,10 @@ def unknown_runs(tokens: Column) -> Column:
 
 
 def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "tokens",
-                       max_len: int = 4, min_count: int = 3, min_cohesion: float = 2.0,
+                       max_len: int = 8, min_count: int = 3, min_cohesion: float = 2.0,
                        min_entropy: float = 0.5) -> DataFrame:
     """Candidate new words from segmented token lists, with their statistics."""
-    runs = segmented.select(F.explode(unknown_runs(F.col(tokens))).alias("run"))
+    runs = stored(segmented.select(F.explode(unknown_runs(F.col(tokens))).alias("run")), "unknown-runs")
 
     chars = runs.select(F.explode(characters(F.col("run"))).alias("char"))
     char_counts = chars.groupBy("char").agg(F.count(F.lit(1)).alias("n"))
@@ -52,10 +51,7 @@ def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "
     if total == 0:
         return segmented.sparkSession.createDataFrame(
             [], "word string, occurrences bigint, cohesion double, left_entropy double, right_entropy double")
-    distinct_chars = char_counts.count()
-    if distinct_chars > MAX_DISTINCT_CHARACTERS:
-        raise ValueError("more distinct characters than any script holds")
-    char_logp = F.broadcast(char_counts.select("char", (F.log(F.col("n")) - F.log(F.lit(total))).alias("logp")))
+    char_logp = char_counts.select("char", (F.log(F.col("n")) - F.log(F.lit(total))).alias("logp"))
 
     def grams(run: Column) -> Column:
         n = F.length(run)
@@ -73,7 +69,7 @@ def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "
         .where(F.col("occurrences") >= min_count)
 
     def side_entropy(side: str) -> DataFrame:
-        neighbours = occurrences.groupBy("word", side).agg(F.count(F.lit(1)).alias("k"))
+        neighbours = occurrences.join(counts.select("word"), "word", "left_semi").groupBy("word", side).agg(F.count(F.lit(1)).alias("k"))
         return neighbours.groupBy("word").agg(
             (F.log(F.sum("k")) - F.sum(F.col("k") * F.log("k")) / F.sum("k")).alias(f"{side}_entropy"))
 

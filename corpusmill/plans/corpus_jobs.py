@@ -7,13 +7,17 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import decode_entities, strip_noise
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day
 from corpusmill.operators.articles import with_article_text
+from corpusmill.operators.newwords import discover_new_words as discover
 from corpusmill.operators.partitioning import partitioned, spread
+from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import thread_text
 from corpusmill.plans.doc_jobs import retokenized
 from corpusmill.plans.inputs import Inputs
@@ -168,3 +172,35 @@ def article_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     out = sized.join(common, "page_id", "left").withColumn("common_tokens", F.coalesce("common_tokens", F.lit(0).cast("bigint")))
     share = lambda whole: F.when(F.col(whole) > 0, F.col("common_tokens") / F.col(whole))
     return out.withColumns({"precision": share("extracted_tokens"), "recall": share("truth_tokens")})
+
+
+def held_out_words(words: list[str]) -> list[str]:
+    """Every fifth, in code-point order, of the Han words of two or more characters
+    that contain no other word of two or more characters."""
+    known = {w for w in words if len(w) > 1}
+    inner = lambda w: {w[i:j] for i in range(len(w)) for j in range(i + 2, len(w) + 1)} - {w}
+    return sorted(w for w in known if regex.fullmatch(r"\p{Han}+", w) and not inner(w) & known)[4::5]
+
+
+def new_word_candidates_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether new-word discovery gives back words that are taken out of the
+    lexicon: how often each occurs, and its rank among all proposals, surest first
+    (by cohesion times the logarithm of the count)."""
+    i = Inputs(spark, data_dir)
+    held = held_out_words([r["word"] for r in i.lexicon.select("word").collect()])  # the tokenizer ships the lexicon too
+    rest = i.lexicon.where(~F.col("word").isin(held))
+    texts = (spread(i.stored_docs, "src_file").select(*DOC_KEY, "text")
+             .union(partitioned(i.staged_posts, "_id").dropDuplicates(["_id"]).select("collection", "_id", "staged_at", "value.content"))
+             .where(F.col("text").isNotNull()))
+    segmented = Tokenizer(spark, rest).add_tokens(texts, "text", "tokens", stopwords=False).select("tokens")
+    order = F.struct((-F.col("cohesion") * F.log("occurrences")).alias("score"), F.col("word").alias("word"))
+    proposed = stored(discover(segmented, rest).select("word", order.alias("place")), "proposals")
+    places = sorted(tuple(r["place"]) for r in proposed.where(F.col("word").isin(held)).select("place").collect())
+    # proposals are counted by how many held-out words are surer, so no task ranks them all
+    surer = F.size(F.filter(F.array(*[F.struct(F.lit(s).alias("score"), F.lit(w).alias("word")) for s, w in places]), lambda p: p < F.col("place")))
+    counts = {r["n"]: r["count"] for r in proposed.groupBy(surer.alias("n")).count().collect()} if places else {}
+    ranks = {word: sum(counts.get(k, 0) for k in range(j + 1)) for j, (_, word) in enumerate(places)}
+    words = spark.createDataFrame([(w, ranks.get(w)) for w in held], "word string, rank bigint")
+    found = _keyword_counts(texts, held).groupBy(F.col("keyword").alias("word")).agg(F.sum("f").alias("occurrences"))
+    return words.join(found, "word", "left").select("word", F.coalesce("occurrences", F.lit(0).cast("bigint")).alias("occurrences"), "rank",
+                                                    F.col("rank").isNotNull().alias("found"))

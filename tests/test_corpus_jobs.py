@@ -17,6 +17,7 @@ KEYS = {
     corpus_jobs.term_trends: ["term", "day"],
     corpus_jobs.articles_for_keywords: ["search", "rank"],
     corpus_jobs.article_extraction_accuracy: ["page_id"],
+    corpus_jobs.new_word_candidates_accuracy: ["word"],
     rebuild_document_table: ["kind", "src_file"],
 }
 
@@ -72,6 +73,16 @@ def test_accuracy_of_extraction(spark, data_root):
     assert sum(r["recall"] for r in rows) / len(rows) >= 0.85
 
 
+def test_held_out_words_are_found_again(spark, data_root):
+    assert corpus_jobs.held_out_words(["一二", "一二三", "三四", "四五", "五六", "六七", "a八", "九", "七八"]) == ["六七"]
+    rows = corpus_jobs.new_word_candidates_accuracy(spark, f"{data_root}/sf0.01").collect()
+    common = [r for r in rows if r["occurrences"] >= 20]
+    assert len(common) >= 10
+    assert sum((r["rank"] or 10**9) <= 20 * len(rows) for r in common) >= 0.7 * len(common)
+    ranks = [r["rank"] for r in rows if r["found"]]
+    assert len(set(ranks)) == len(ranks) and min(ranks) >= 1
+
+
 def test_charsets(spark):
     texts = ["plain", "中文".encode(), "中文".encode()[:-1], "中文".encode("gbk"), "中文".encode("gbk")[:-1], b"\xff\xff\xff", None]
     rows = [(i, t.encode() if isinstance(t, str) else t) for i, t in enumerate(texts)]
