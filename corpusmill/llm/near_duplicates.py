@@ -144,9 +144,10 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
 
 
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``(key, first_id, class_id)`` for each distinct text of ``docs (doc_id, text)``:
-    the MD5 of the text, the least id that has it, and the least id of its class
-    of near duplicates. Ids that are null don't count unless there are no others."""
+    """``(key, first_id, root, class_id)`` for each distinct text of ``docs (doc_id, text)``:
+    the MD5 of the text, the least id that has it, and the least key and id of its
+    class of near duplicates. Only ``root`` tells classes apart, as ids may repeat or
+    be null. Ids that are null don't count unless there are no others."""
     docs = docs.select("doc_id", text_or_empty().alias("text")).withColumn("key", F.unhex(F.md5("text")))
     texts = docs.groupBy("key").agg(F.min("doc_id").alias("first_id"))
     signed = docs.select("key", "text").mapInArrow(_with_bands, "key binary, bands array<long>")
@@ -179,7 +180,8 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 
     joined = texts.join(roots, F.col("key") == F.col("node"), "left").select("key", "first_id", "root")
     classes = joined.where("root is not null").groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return joined.join(classes, "root", "left").select("key", "first_id", F.coalesce("class_id", "first_id").alias("class_id"))
+    return joined.join(classes, "root", "left").select(
+        "key", "first_id", F.coalesce("root", "key").alias("root"), F.coalesce("class_id", "first_id").alias("class_id"))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -193,8 +195,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> Dat
     least id. Of repeated rows with that id and text, one stays."""
     classes = stored(duplicate_classes(docs, similarity), "classes")
     name = lambda column: F.coalesce(column.cast("string"), F.lit(""))
-    kept = classes.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("key").alias("_key"))
-    kept = kept.select("_key", name(F.col("class_id")).alias("_id"))
+    kept = classes.where(F.col("first_id").eqNullSafe(F.col("class_id"))).groupBy("root").agg(F.min(F.struct("key", "class_id")).alias("kept"))
+    kept = kept.select(F.col("kept.key").alias("_key"), name(F.col("kept.class_id")).alias("_id"))
     docs, restored = set_aside(docs, "doc_id", "text")
     keyed = docs.withColumns({"_key": F.unhex(F.md5(text_or_empty())), "_id": name(F.col("doc_id"))})
     return restored(keyed.join(kept, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"]))
