@@ -10,11 +10,13 @@ Jaccard similarity. Darts are made only up to the rank that a document of its
 weight is likely to need, so a signature costs one dart for an element or so,
 not one hash for each coordinate and element.
 
-Documents whose signatures agree in a band meet in a bucket. Buckets don't list
-their pairs: each member is held against the least and the greatest member. A
-pair is linked if the sets themselves are similar enough. Members are first
-held against their least partner; of the other pairs, those that are linked
-through others by then need no look.
+Documents whose signatures agree in a band meet in a bucket. A pair is linked if
+the sets themselves are similar enough. Members are first held against their
+least partner, which links most of a large group without a list of its pairs.
+Then, in each bucket, every member that isn't linked with the largest part of it
+is held against all others that it isn't linked with. These comparisons run in
+blocks of bounded size and give only the links that they find, so no pair of a
+bucket is left out and none is written down.
 
 Equal texts are one node from the start, however many there are. Empty and null
 texts are equal. Texts of one to four words have one shingle.
@@ -27,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +46,8 @@ BANDS, BAND_ROWS = 20, 5
 BROADCAST_KEYS = 1_000_000
 #: Texts whose darts are in memory together: each takes about a thousand, however short it is.
 DART_BYTES, DART_ROWS = 1 << 19, 500
+#: Shingles on either side of a block of a bucket that is compared at once.
+BLOCK_SHINGLES = 1 << 20
 
 _STEPS = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3)]
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(i) for i in range(20)])
@@ -143,6 +148,84 @@ def _similar(pairs: DataFrame, similarity: float) -> DataFrame:
             .where(F.col("common") >= similarity * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b"))
 
 
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each group, which is the first column and which the rows are sorted by."""
+    held: list[pa.RecordBatch] = []
+    group = None
+    for batch in batches:
+        groups = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), len(groups)] if len(groups) else []
+        for first, last in zip(cuts, cuts[1:]):
+            if held and groups[first] != group:
+                yield pa.Table.from_batches(held)
+                held = []
+            group = groups[first]
+            held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def links_between(parts: np.ndarray, seeks: np.ndarray, sizes: np.ndarray, elements: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+    """Links that join all ``parts`` with similar sets. Sets that seek are held
+    against all that don't; ``sizes`` must ascend, and ``elements`` has the sets in a row."""
+    parts, ends = parts.copy(), np.cumsum(sizes)
+    starts = ends - sizes
+    _, elements = np.unique(elements, return_inverse=True)
+    mark = np.zeros(elements.max(initial=0) + 1, bool)
+    found = []
+    for i in np.flatnonzero(seeks):
+        # sets of other lengths can't be similar enough
+        low, high = np.searchsorted(sizes, [sizes[i] * similarity - 1, sizes[i] / similarity + 1])
+        others = low + np.flatnonzero(~seeks[low:high] & (parts[low:high] != parts[i]))
+        if not len(others):
+            continue
+        low, high = others[0], others[-1] + 1
+        own = elements[starts[i]:ends[i]]
+        mark[own] = True
+        common = np.add.reduceat(mark[elements[starts[low]:ends[high - 1]]], starts[low:high] - starts[low], dtype=np.int64)[others - low]
+        mark[own] = False
+        similar = others[common >= similarity * (sizes[i] + sizes[others] - common)]
+        joined, first = np.unique(parts[similar], return_index=True)
+        found += [(i, j) for j in similar[first]]
+        parts[np.isin(parts, joined)] = parts[i]
+    return found
+
+
+def _missing_links(met: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """``(a, b)``: links between members of a bucket that ``roots`` has in different components."""
+    placed = (met.join(sets.select("key", "partner", F.size("shingles").alias("size")), "key")
+              .join(roots.toDF("key", "root"), "key", "left").withColumn("root", F.coalesce("root", "key")))
+    placed = stored(placed, "placed")
+    parts = placed.groupBy("bucket", "root").agg(
+        F.sum("size").alias("size"), F.count(F.lit(1)).alias("n"), F.max(F.expr("key <> least AND partner <> least")).alias("new"))
+    # the pair in a bucket of two has been compared, if they are partners
+    split = (parts.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("parts"),
+                                         F.sum("n").alias("n"), F.max("new").alias("new"))
+             .where("parts > 1 AND (n > 2 OR new)"))
+    blocks = lambda size: F.ceil(size / BLOCK_SHINGLES)
+    split = split.select("bucket", F.col("main.root").alias("main"), blocks(F.col("size")).alias("across"),
+                         blocks(F.col("size") - F.col("main.size")).alias("down"))
+    placed = placed.select("bucket", "key", "root").join(split, "bucket")
+    block = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    each = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    held = placed.select("key", "root", F.lit(False).alias("seeks"), F.explode(F.transform(each("down"), lambda i: F.xxhash64("bucket", block("across"), i))).alias("block"))
+    seeking = placed.where("root <> main").select(
+        "key", "root", F.lit(True).alias("seeks"), F.explode(F.transform(each("across"), lambda i: F.xxhash64("bucket", i, block("down")))).alias("block"))
+    rows = held.union(seeking).join(sets.select("key", "shingles"), "key").select("block", "key", "root", "seeks", "shingles")
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _groups(batches):
+            table = table.take(pc.sort_indices(pc.list_value_length(table["shingles"]))).combine_chunks()
+            parts = table["root"].combine_chunks().dictionary_encode().indices.to_numpy()
+            sizes = pc.list_value_length(table["shingles"]).to_numpy().astype(np.int64)
+            found = links_between(parts, table["seeks"].to_numpy(), sizes, pc.list_flatten(table["shingles"]).to_numpy(), similarity)
+            if found:
+                keys = table["key"].combine_chunks()
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(side)) for side in zip(*found)], names=["a", "b"])
+
+    return rows.repartition("block").sortWithinPartitions("block").mapInArrow(search, "a binary, b binary")
+
+
 def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``(key, first_id, root, class_id)`` for each distinct text of ``docs (doc_id, text)``:
     the MD5 of the text, the least id that has it, and the least key and id of its
@@ -154,29 +237,22 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     signed = stored(signed, "signatures")
     members = signed.select("key", F.explode("bands").alias("bucket")).distinct()
     buckets = members.groupBy("bucket").agg(F.min("key").alias("least"), F.max("key").alias("greatest")).where("least < greatest")
-    met = members.join(buckets, "bucket").select("key", F.explode(F.array("least", "greatest")).alias("other"))
-    met = met.where("key <> other").select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b"))
-    met = stored(met.distinct(), "pairs")
+    met = stored(members.join(buckets.drop("greatest"), "bucket"), "buckets")
 
-    partner = met.groupBy("a").agg(F.min("b").alias("partner"))
-    compared = met.select(F.col("a").alias("key")).union(met.select("b")).distinct()
+    partner = met.where("key <> least").groupBy(F.col("key").alias("a")).agg(F.min("least").alias("partner"))
+    compared = met.select("key").distinct()
     compared = stored(compared.join(partner, F.col("key") == F.col("a"), "left").drop("a").join(texts, "key"), "compared")
     if compared.count() <= BROADCAST_KEYS:
         compared = F.broadcast(compared)
     wanted = docs.join(compared, "key").where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-    sets = stored(wanted.select("key", "partner", "text").mapInArrow(_with_shingles, "key binary, partner binary, shingles array<int>"), "shingles")
+    sets = wanted.select("key", "partner", "text").mapInArrow(_with_shingles, "key binary, partner binary, shingles array<int>")
+    sets = stored(sets.dropDuplicates(["key"]), "shingles")  # a text may repeat with its id, or without any
 
     least = sets.where("partner is not null").select(F.col("key").alias("a"), F.col("partner").alias("b"), F.col("shingles").alias("x"))
     own = sets.select(F.col("key"), F.col("shingles").alias("y"))
-    links = stored(_similar(least.join(own, F.col("b") == F.col("key")), similarity), "linked")
-    roots = components(links)
-
-    root = lambda side: F.coalesce(F.col(f"{side}_root"), F.col(side))
-    rest = (met.join(partner.withColumnRenamed("partner", "b"), ["a", "b"], "left_anti")
-            .join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
-            .where(root("a") != root("b")).select("a", "b"))
-    rest = (rest.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b"))
-    roots = components(links.union(_similar(rest, similarity)))
+    roots = components(_similar(least.join(own, F.col("b") == F.col("key")), similarity))
+    missing = _missing_links(met, sets, roots, similarity)
+    roots = components(roots.toDF("a", "b").union(missing))
 
     joined = texts.join(roots, F.col("key") == F.col("node"), "left").select("key", "first_id", "root")
     classes = joined.where("root is not null").groupBy("root").agg(F.min("first_id").alias("class_id"))
