@@ -7,6 +7,10 @@ their main text with ``article``. For each element name and class, the weight is
 the log-odds of words being inside that text. Names that usually stand for
 menus, adverts, forms and the like are always negative.
 
+A page without ``article`` is read twice. The element that holds the best region
+is taken for its article, so that an advert between paragraphs doesn't cut off
+those before or after it.
+
 Blocks of the region that lie in such elements are left out. Character references
 are decoded, white space within a block is one space, and blocks are joined by
 line ends. Null and empty pages have no text.
@@ -38,6 +42,9 @@ pagination popup promo related replies reply select share sharing sidebar signup
 title toolbar widget""".split())
 #: Of these, names that stand for headlines when they are classes.
 HEADLINES = frozenset({".head", ".header", ".title"})
+#: Elements that can hold a whole text, and those that belong to the page when they lie in its body.
+CONTAINERS = frozenset("body div main section td".split())
+PAGE_PARTS = frozenset("footer head header nav".split())
 #: Pages that the weights are learned from, drawn by a hash.
 MAX_LABELLED = 5_000
 MAX_FEATURES = 2_000
@@ -113,28 +120,59 @@ def read_blocks(page: str, weights: dict[str, float]) -> Iterator[tuple[str, lis
         yield text, list(open_), tags
 
 
-def word_weight(elements: list[Element]) -> tuple[float, bool]:
+def word_weight(elements: list[Element], holder: Element | None = None) -> tuple[float, bool]:
     """What a word scores, and whether it is main text if the region holds it. An
     element that speaks against its words decides; within an article it leaves
-    them out without ending the region. A header within an article is a headline."""
-    within = next((i for i, e in enumerate(elements) if e.name == "article"), len(elements))
+    them out without ending the region. A header within an article is a headline.
+    ``holder`` counts as an article."""
+    within = next((i for i, e in enumerate(elements) if e.name == "article" or e is holder), len(elements))
+    if within < len(elements) and elements[within].name == "body" and any(e.name in PAGE_PARTS for e in elements):
+        within = len(elements)
     own = [e.weight for i, e in enumerate(elements) if not (e.name == "header" and i > within)]
     if min(own, default=0.0) > -1:
         return 0.2 + max(0.0, sum(own)), True
     return (0.0 if all(e.weight > -1 for e in elements[:within + 1]) and within < len(elements) else min(own)), False
 
 
-def main_text(page: str, weights: dict[str, float]) -> str:
-    """The blocks of the highest-scoring contiguous region, without those in boilerplate."""
-    blocks = [(text, *word_weight(elements), tags) for text, elements, tags in read_blocks(page, weights)]
+def text_holder(blocks: list[list[Element]], region: list[list[Element]]) -> Element | None:
+    """The innermost container of all blocks of a region, each given by its open
+    elements. If it is one of several of its class, it is a part, and what holds them counts."""
+    shared = []
+    for level in zip(*region):
+        if any(e is not level[0] for e in level):
+            break
+        shared.append(level[0])
+    while shared:
+        last = shared.pop()
+        twin = lambda e: e is not last and e.name == last.name and e.features == last.features
+        classed = last.name == "section" or any(f[0] == "." for f in last.features)
+        depth = len(shared)
+        if last.name in CONTAINERS and not (classed and depth and any(
+                len(b) > depth and b[depth - 1] is shared[-1] and twin(b[depth]) for b in blocks)):
+            return last
+    return None
+
+
+def best_region(blocks: list[tuple[str, list[Element], int]], holder: Element | None = None) -> list[tuple[str, list[Element]]]:
+    """Text and open elements of the blocks of main text in the highest-scoring contiguous region."""
+    weighed = [word_weight(elements, holder) for _, elements, _ in blocks]
     best, best_span, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (text, weight, _, tags) in enumerate(blocks):
+    for i, ((text, _, tags), (weight, _)) in enumerate(zip(blocks, weighed)):
         if total <= 0:
             total, start = 0.0, i
         total += tags * TAG_SCORE * (i > start) + weight * (text.count(" ") + 1)
         if total > best:
             best, best_span = total, (start, i + 1)
-    return "\n".join(text for text, _, kept, _ in blocks[slice(*best_span)] if kept)
+    return [blocks[i][:2] for i in range(*best_span) if weighed[i][1]]
+
+
+def main_text(page: str, weights: dict[str, float]) -> str:
+    """The blocks of the highest-scoring contiguous region, without those in boilerplate."""
+    blocks = list(read_blocks(page, weights))
+    region = best_region(blocks)
+    if region and not any(e.name == "article" for _, elements, _ in blocks for e in elements):
+        region = best_region(blocks, text_holder([b[1] for b in blocks], [b[1] for b in region]))
+    return "\n".join(text for text, _ in region)
 
 
 def _labelled_words(page: str) -> Counter:

@@ -65,6 +65,18 @@ def test_main_text_of_odd_pages(spark):
     assert (found[2], found[3], found[5]) == ("", "", "")
 
 
+def test_adverts_between_paragraphs_cut_off_no_text():
+    advert = f"<div class=ad>{prose(1, 12)}</div>"
+    head, long, tail = prose(2, 6), prose(3, 300), prose(4, 100)
+    body = f"<h1>{head}</h1>{advert}<p>{long}</p>{advert}<p>{tail}</p>"
+    parts = f"<div class=part><h2>{head}</h2></div>{advert}<div class=part><p>{long}</p></div>{advert}<div class=part><p>{tail}</p></div>"
+    for inner in (body, parts):
+        for weights in ({}, {".story": 5.0}):
+            html = page(inner, 5, "div").replace(f"<div>{inner}", f"<div class=story>{inner}")
+            assert main_text.main_text(html, weights) == "\n".join([head, long, tail])
+    assert main_text.main_text(f"<body><div>Site</div><nav>{prose(6, 9)}</nav>{body}<footer>{prose(7, 9)}</footer><div>Top</div>", {}) == "\n".join([head, long, tail])
+
+
 def test_languages_by_all_evidence(spark):
     say = {"en": "the of and to in is that it was for", "de": "der die und in den von zu das mit sich"}
     text = lambda lang, seed: " ".join(w for pair in zip(prose(seed, 30).split(), say[lang].split() * 3) for w in pair)
