@@ -24,9 +24,8 @@ from corpusmill.llm.tables import read_table, text_or_empty
 from corpusmill.llm.words import WordHasher
 from corpusmill.session import stored
 
-#: Documents that the word statistics are taken from, drawn by a hash.
-MAX_SAMPLE = 20_000
-MAX_LANGUAGES = 200
+#: Documents of each language that the word statistics are taken from, drawn by a hash.
+MAX_SAMPLE = 5_000
 BUCKETS = 1 << 14
 #: Words of a text are not independent; so many count as much as they would if they were.
 FULL_WORDS = 30
@@ -36,12 +35,14 @@ HOST_WEIGHT, SUFFIX_WEIGHT = 5.0, 20.0
 
 def learn_words(docs: DataFrame, max_sample: int = MAX_SAMPLE) -> tuple[list[str], np.ndarray]:
     """Languages, and the log-probability of each word bucket in each, from
-    ``docs (text, lang)``. The result has a fixed size, whatever the input."""
+    ``docs (text, lang)``. Every language of the documents counts, however rare; of
+    one with more than ``max_sample`` documents, about so many are read."""
     known = docs.where("lang is not null and lang <> ''").select("lang", text_or_empty().alias("text"))
-    n = known.count()
-    if n > max_sample:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(max_sample / n * (1 << 20)))
-    languages = sorted(r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect())
+    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(sizes)
+    shares = docs.sparkSession.createDataFrame([(x, max_sample / n) for x, n in sizes.items()], "lang string, share double")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.col("share") * (1 << 40)
+    known = known.join(F.broadcast(shares), "lang").where(drawn).select("lang", "text")
     place = {x: i for i, x in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

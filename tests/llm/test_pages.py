@@ -77,6 +77,13 @@ def test_adverts_between_paragraphs_cut_off_no_text():
     assert main_text.main_text(f"<body><div>Site</div><nav>{prose(6, 9)}</nav>{body}<footer>{prose(7, 9)}</footer><div>Top</div>", {}) == "\n".join([head, long, tail])
 
 
+def test_rare_languages_are_learned(spark):
+    docs = spark.createDataFrame([(prose(i, 5), "en") for i in range(3000)] + [("takk fyrir", "is")], "text string, lang string")
+    languages, logs = language.learn_words(docs, 20)
+    assert languages == ["en", "is"]
+    assert logs[1].max() > logs[1].min()
+
+
 def test_languages_by_all_evidence(spark):
     say = {"en": "the of and to in is that it was for", "de": "der die und in den von zu das mit sich"}
     text = lambda lang, seed: " ".join(w for pair in zip(prose(seed, 30).split(), say[lang].split() * 3) for w in pair)
