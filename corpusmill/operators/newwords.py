@@ -2,7 +2,7 @@
 
 A dictionary segmenter leaves unknown words as runs of single characters.
 This job joins such characters into words with corpus statistics rather than
-a trained tagger: for every substring of 2 to ``max_len`` characters inside
+a trained tagger: for every frequent substring of two or more characters inside
 those runs it measures
 
 * ``occurrences``: how often it occurs;
@@ -14,18 +14,24 @@ those runs it measures
   and low when it is a fragment of a longer word.
 
 Candidates above all thresholds that are not lexicon words are returned.
-All steps are aggregations with map-side combining. The runs are stored once, and
+Words may have any length: strings of up to eight characters are counted first,
+then those of up to twice the length that begin with a frequent one, until none is
+left. All steps are aggregations with map-side combining. The runs are stored once, and
 only strings that are frequent enough have their neighbours counted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.session import stored
 
 _BREAK = "\u0001"
+#: The longest strings that are counted at first.
+FIRST_LENGTH = 8
 
 
 def characters(text: Column) -> Column:
@@ -40,7 +46,7 @@ def unknown_runs(tokens: Column) -> Column:
 
 
 def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "tokens",
-                       max_len: int = 8, min_count: int = 3, min_cohesion: float = 2.0,
+                       min_count: int = 3, min_cohesion: float = 2.0,
                        min_entropy: float = 0.5) -> DataFrame:
     """Candidate new words from segmented token lists, with their statistics."""
     runs = stored(segmented.select(F.explode(unknown_runs(F.col(tokens))).alias("run")), "unknown-runs")
@@ -53,20 +59,26 @@ def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "
             [], "word string, occurrences bigint, cohesion double, left_entropy double, right_entropy double")
     char_logp = char_counts.select("char", (F.log(F.col("n")) - F.log(F.lit(total))).alias("logp"))
 
-    def grams(run: Column) -> Column:
-        n = F.length(run)
-        starts = F.sequence(F.lit(0), n - 2)
-        return F.flatten(F.transform(starts, lambda i: F.transform(
-            F.sequence(F.lit(2), F.least(F.lit(max_len), n - i)),
-            lambda size: F.struct(
-                F.substring(run, i + 1, size).alias("word"),
-                F.when(i > 0, F.substring(run, i, 1)).otherwise(F.lit("")).alias("left"),
-                F.when(i + size < n, F.substring(run, i + size + 1, 1)).otherwise(F.lit("")).alias("right"),
-            ))))
-
-    occurrences = runs.select(F.explode(grams(F.col("run"))).alias("g")).select("g.*")
-    counts = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")) \
-        .where(F.col("occurrences") >= min_count)
+    def strings(low: int, high: int) -> DataFrame:
+        """Occurrences of strings of ``low`` to ``high`` characters; longer ones than at first only if they begin with a frequent one."""
+        run = F.col("run")
+        at = runs.where(F.length(run) >= low).select("run", F.explode(F.sequence(F.lit(0), F.length(run) - low)).alias("i"))
+        at = at.select(F.when(F.col("i") > 0, F.substring(run, F.col("i"), 1)).otherwise(F.lit("")).alias("left"),
+                       F.substring(run, F.col("i") + 1, high + 1).alias("ahead"))
+        if frequent:
+            at = at.withColumn("word", F.substring("ahead", 1, low - 1)).join(frequent[-1].select("word"), "word", "left_semi")
+        at = at.select("left", "ahead", F.explode(F.sequence(F.lit(low), F.least(F.lit(high), F.length("ahead")))).alias("size"))
+        return at.select(F.substring("ahead", F.lit(1), F.col("size")).alias("word"), "left",
+                         F.substring("ahead", F.col("size") + 1, F.lit(1)).alias("right"))
+
+    found, frequent = [], []
+    low, high = 2, FIRST_LENGTH
+    while not frequent or not frequent[-1].where(F.length("word") == low - 1).isEmpty():
+        found.append(strings(low, high))
+        frequent.append(stored(found[-1].groupBy("word").agg(F.count(F.lit(1)).alias("occurrences"))
+                               .where(F.col("occurrences") >= min_count), "frequent-strings"))
+        low, high = high + 1, 2 * high
+    occurrences, counts = reduce(DataFrame.union, found), reduce(DataFrame.union, frequent)
 
     def side_entropy(side: str) -> DataFrame:
         neighbours = occurrences.join(counts.select("word"), "word", "left_semi").groupBy("word", side).agg(F.count(F.lit(1)).alias("k"))

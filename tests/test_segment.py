@@ -119,6 +119,17 @@ def test_new_words_are_rediscovered(spark):
     assert not found & {w for w, _ in LEXICON}
 
 
+def test_new_words_of_any_length(spark):
+    from corpusmill.operators.newwords import discover_new_words
+
+    # Made-up names of 9 and 20 characters, each between changing neighbours.
+    names = ["蓝湖青年足球联合会", "东海沿岸渔业资源保护与可持续利用研究总院"]
+    rows = [([*"好坏大小多少"[i % 6], *name, *"甜酸红绿"[i % 4]],) for name in names for i in range(12)]
+    lexicon = spark.createDataFrame(LEXICON, "word string, freq bigint")
+    found = discover_new_words(spark.createDataFrame(rows, "tokens array<string>"), lexicon).collect()
+    assert {r["word"]: r["occurrences"] for r in found} == {name: 12 for name in names}
+
+
 def test_join_path_equals_shipped_dictionaries(spark, data_root):
     """With dictionary bounds forced to zero, tokenization runs by joins and
     must give the same tokens as the shipped-dictionary path."""
