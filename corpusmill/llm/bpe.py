@@ -39,7 +39,7 @@ MAX_WORDS = 1_500_000
 NEVER = np.int32(2**31 - 1)
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable character that stands for each byte: itself where it is
     printable Latin-1, else the next free one from U+0100 on."""
     own = {b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or 174 <= b}
@@ -136,7 +136,7 @@ class Codec:
         self.end = model["model"]["end_of_word_suffix"] or ""
         self.special = {x["content"]: x["id"] for x in model["added_tokens"]}
         self.tokens = pa.array([t for _, t in sorted((i, t) for t, i in {**ids, **self.special}.items())])
-        letters = _byte_letters()
+        letters = byte_letters()
         self.inner = np.array([ids[x] for x in letters], np.int32)
         self.last = np.array([ids[x + self.end] for x in letters], np.int32)
         pairs = [x.split(" ") if isinstance(x, str) else x for x in model["model"]["merges"]]
