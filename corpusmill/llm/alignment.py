@@ -21,8 +21,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -39,38 +42,39 @@ from corpusmill.session import stored
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-#: Characters of text in a block of documents. A longer text is a block of its own.
-BLOCK = 6_000_000
+#: Bytes of text in a block of documents. A longer text is a block of its own.
+BLOCK = 2_000_000
 #: Groups with more links than this are counted by distinct ids first.
 WIDE = 64
+#: Distinct words whose tokens a task remembers; beyond it, it starts anew.
+MAX_WORDS = 400_000
 
 
-def aligned_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
-    """How many tokens of each side lie before every common end. ``a`` and ``b``
-    are rising offsets with the same last one."""
-    cuts_a, cuts_b = [], []
+def uneven_groups(a: list[int], b: list[int]) -> list[int]:
+    """Where tokens don't meet one to one: for each such group, where its tokens
+    start and end in ``a`` and in ``b``, one after the other. ``a`` and ``b`` are
+    the tokens' ends, rising offsets with the same last one."""
+    groups = []
     i = j = 0
     while i < len(a):
-        start, shift, size = i, j - i, 1
+        shift, size = j - i, 1
         while i < len(a) and a[i: i + size] == b[i + shift: i + shift + size]:
-            i, size = min(i + size, len(a)), 2 * size
+            i, size = i + size, 2 * size
         while size > 1:  # the stretch ends within the last probe
             size //= 2
-            if i < len(a) and a[i: i + size] == b[i + shift: i + shift + size]:
-                i = min(i + size, len(a))
-        j = i + shift
-        cuts_a += range(start + 1, i + 1)
-        cuts_b += range(start + shift + 1, j + 1)
+            if a[i: i + size] == b[i + shift: i + shift + size]:
+                i += size
         if i < len(a):
+            start = i
+            j = start_b = i + shift
             while a[i] != b[j]:
                 if a[i] < b[j]:
                     i += 1
                 else:
                     j += 1
             i, j = i + 1, j + 1
-            cuts_a.append(i)
-            cuts_b.append(j)
-    return cuts_a, cuts_b
+            groups += start, i, start_b, j
+    return groups
 
 
 @dataclass
@@ -86,7 +90,11 @@ class Aligned:
 
 
 class Aligner:
-    """Encodes texts with both vocabularies, given by their files' contents."""
+    """Encodes texts with both vocabularies, given by their files' contents.
+
+    Neither joins characters across the start of a space that follows other text,
+    so each distinct word, with the space before it, is encoded once. (The piece
+    encoder has no pieces for an empty word: a last single space stays with its word.)"""
 
     def __init__(self, byte_definition: str, piece_model: bytes) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share out the cores
@@ -98,25 +106,67 @@ class Aligner:
         self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():
             self.a_bytes[i] = bytes(map(values.__getitem__, token))
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))]
+        names = list(map(self.pieces.id_to_piece, range(self.pieces.get_piece_size())))
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(names)]
         self.a_sizes, self.b_sizes = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
+        whole = any(re.search("[^▁]▁", name) for name in names)
+        self.words = re.compile(r"(?!)" if whole else r"(?s)(?<=\S)(?= .)").split
+        self._forget()
+
+    def _forget(self) -> None:
+        self.index = defaultdict(count().__next__)
+        self.intact = np.zeros(0, bool)
+        self.a, self.b = (Lists(np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in "ab")
+
+    def _learn(self, words: list[str]) -> None:
+        for i in range(0, len(words), 10_000):
+            some = words[i: i + 10_000]
+            a = [e.ids for e in self.byte_level.encode_batch_fast(some, add_special_tokens=False)]
+            b = self.pieces.encode([w[1:] for w in some], num_threads=1)
+            joined = lambda names, ids: b"".join(map(names.__getitem__, ids))
+            intact = [joined(self.a_bytes, x) == w.encode() == joined(self.b_bytes, y) for w, x, y in zip(some, a, b)]
+            self.a, self.b, self.intact = self.a.extended(a), self.b.extended(b), np.append(self.intact, intact)
 
     def align(self, texts: list[str | None]) -> Aligned:
-        spaced = [" " + t if t else "" for t in texts]
-        encoded = self.byte_level.encode_batch_fast(spaced, add_special_tokens=False)
-        a, b, cuts_a, cuts_b, sizes = [], [], [], [], []
-        for text, left, right in zip(spaced, encoded, self.pieces.encode([t or "" for t in texts], num_threads=1)):
-            left, data = left.ids, text.encode()
-            if b"".join(map(self.a_bytes.__getitem__, left)) != data or b"".join(map(self.b_bytes.__getitem__, right)) != data:
-                left, right = [], []
-            own_a, own_b = aligned_ends(self.a_sizes[left].cumsum().tolist(), self.b_sizes[right].cumsum().tolist()) if left else ([], [])
-            for values, own in ((a, left), (b, right), (cuts_a, own_a), (cuts_b, own_b)):
-                values.append(np.array(own, np.int64))
-            sizes.append((len(left), len(right), len(own_a)))
-        sizes = np.array(sizes, np.int64).reshape(-1, 3)
-        before = sizes.cumsum(0) - sizes
-        return Aligned(*map(_joined, (a, b, [c + n for c, n in zip(cuts_a, before[:, 0])], [c + n for c, n in zip(cuts_b, before[:, 1])])), sizes)
+        if len(self.index) > MAX_WORDS:
+            self._forget()
+        known, rows = len(self.index), []
+        for text in texts:
+            words = self.words(" " + text) if text else []
+            rows.append(np.fromiter(map(self.index.__getitem__, words), np.int64, len(words)))
+        if len(self.index) > known:
+            self._learn(list(self.index)[known:])
+        rows = [r if self.intact[r].all() else r[:0] for r in rows]
+        sizes = np.array([(self.a.sizes[r].sum(), self.b.sizes[r].sum(), 0) for r in rows], np.int64).reshape(-1, 3)
+        words = _joined(rows)
+        a, b = self.a.take(words), self.b.take(words)
+        uneven, at_a, at_b = [], 0, 0
+        for n_a, n_b, _ in sizes.tolist():
+            if n_a:
+                ends = (self.a_sizes[a[at_a: at_a + n_a]].cumsum().tolist(), self.b_sizes[b[at_b: at_b + n_b]].cumsum().tolist())
+                uneven.append(np.array(uneven_groups(*ends), np.int64).reshape(-1, 4) + (at_a, at_a, at_b, at_b))
+            at_a, at_b = at_a + n_a, at_b + n_b
+        uneven = np.concatenate([np.zeros((0, 4), np.int64), *uneven]).T
+        cuts = [_cuts(len(ids), start, end) for ids, start, end in ((a, *uneven[:2]), (b, *uneven[2:]))]
+        sizes[:, 2] = np.diff(np.searchsorted(cuts[0], np.append(0, sizes[:, 0].cumsum()), "right"))
+        return Aligned(a, b, *cuts, sizes)
+
+
+@dataclass
+class Lists:
+    """Lists of ids, end to end."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+    def extended(self, lists: list[list[int]]) -> Lists:
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        ids = np.fromiter(chain.from_iterable(lists), np.int32, sizes.sum())
+        return Lists(np.append(self.ids, ids), np.append(self.starts, len(self.ids) + sizes.cumsum() - sizes), np.append(self.sizes, sizes))
+
+    def take(self, at: np.ndarray) -> np.ndarray:
+        return self.ids[_spans(self.starts[at], self.sizes[at])].astype(np.int64)
 
 
 def _joined(arrays: list[np.ndarray]) -> np.ndarray:
@@ -128,28 +178,35 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (sizes.cumsum() - sizes), sizes)
 
 
-def linked_pairs(found: Aligned, n_b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cuts(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ends of all groups among ``size`` tokens: every token's end but those within uneven groups."""
+    last = np.ones(size, bool)
+    last[_spans(starts, ends - starts - 1)] = False
+    return np.flatnonzero(last) + 1
+
+
+def linked_pairs(found: Aligned, n_a: int, n_b: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct id pairs of each text, as ``(text, a * n_b + b, links)``, by text and pair."""
     sizes_a, sizes_b = np.diff(found.cuts_a, prepend=0), np.diff(found.cuts_b, prepend=0)
-    text = np.repeat(np.arange(len(found.sizes)), found.sizes[:, 2])
+    text = np.repeat(np.arange(len(found.sizes)), found.sizes[:, 2]) * (n_a * n_b)
     narrow = np.flatnonzero(sizes_a * sizes_b <= WIDE)
     # every token of A in a narrow group meets the group's tokens of B
-    tokens = _spans(found.cuts_a[narrow] - sizes_a[narrow], sizes_a[narrow])
-    group = np.repeat(narrow, sizes_a[narrow])
-    partners = _spans(found.cuts_b[group] - sizes_b[group], sizes_b[group])
-    pairs = [np.repeat(found.a[tokens], sizes_b[group]) * n_b + found.b[partners]]
-    texts, links = [np.repeat(text[group], sizes_b[group])], [np.ones(len(partners), np.int64)]
-    for g in np.flatnonzero(sizes_a * sizes_b > WIDE):
-        a, count_a = np.unique(found.a[found.cuts_a[g] - sizes_a[g]: found.cuts_a[g]], return_counts=True)
-        b, count_b = np.unique(found.b[found.cuts_b[g] - sizes_b[g]: found.cuts_b[g]], return_counts=True)
-        pairs.append((a[:, None] * n_b + b).ravel())
-        links.append((count_a[:, None] * count_b).ravel())
-        texts.append(np.full(len(pairs[-1]), text[g]))
-    pair, links, texts = map(_joined, (pairs, links, texts))
-    order = np.lexsort((pair, texts))
-    pair, links, texts = pair[order], links[order], texts[order]
-    first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(texts, prepend=-1) != 0))
-    return texts[first], pair[first], np.add.reduceat(links, first) if len(first) else links
+    tokens, group = _spans(found.cuts_a[narrow] - sizes_a[narrow], sizes_a[narrow]), np.repeat(narrow, sizes_a[narrow])
+    of_token = text[group] + found.a[tokens] * n_b
+    pairs, links = np.unique(np.repeat(of_token, sizes_b[group]) + found.b[_spans(found.cuts_b[group] - sizes_b[group], sizes_b[group])], return_counts=True)
+    wide = np.flatnonzero(sizes_a * sizes_b > WIDE)
+    if wide.size:
+        more, counts = [pairs], [links]
+        for g in wide:
+            a, count_a = np.unique(found.a[found.cuts_a[g] - sizes_a[g]: found.cuts_a[g]], return_counts=True)
+            b, count_b = np.unique(found.b[found.cuts_b[g] - sizes_b[g]: found.cuts_b[g]], return_counts=True)
+            more.append((text[g] + a[:, None] * n_b + b).ravel())
+            counts.append((count_a[:, None] * count_b).ravel())
+        more, counts = _joined(more), _joined(counts)
+        order = np.argsort(more)
+        pairs, first = np.unique(more[order], return_index=True)
+        links = np.add.reduceat(counts[order], first)
+    return pairs // (n_a * n_b), pairs % (n_a * n_b), links
 
 
 def group_listings(found: Aligned, names: list[str], n_a: int, n_b: int) -> list[str]:
@@ -232,7 +289,7 @@ def align_in_blocks(docs: DataFrame, vocabularies: tuple[str, bytes]) -> DataFra
         for batch in batches:
             for i, j in _blocks(batch.column(1)):
                 found = aligner.align(batch.column(1).slice(i, j - i).to_pylist())
-                text, pair, links = linked_pairs(found, n_b)
+                text, pair, links = linked_pairs(found, n_a, n_b)
                 pairs, places, documents = np.unique(pair, return_inverse=True, return_counts=True)
                 cuts = np.searchsorted(text, np.arange(j - i + 1))
                 listings = group_listings(found, names, n_a, n_b)

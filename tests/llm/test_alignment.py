@@ -62,9 +62,24 @@ def test_ends_meet_as_sets_do():
         last = rng.randint(1, 60)
         density = rng.choice([0.1, 0.5, 0.95])
         a, b = (sorted({last, *[x for x in range(1, last) if rng.random() < density]}) for _ in range(2))
-        common = sorted(set(a) & set(b))
-        assert alignment.aligned_ends(a, b) == ([a.index(c) + 1 for c in common], [b.index(c) + 1 for c in common])
-    assert alignment.aligned_ends([], []) == ([], [])
+        expected, i, j = [], 0, 0
+        for end in sorted(set(a) & set(b)):
+            span = [i, a.index(end) + 1, j, b.index(end) + 1]
+            expected += span if span[1] - i > 1 or span[3] - j > 1 else []
+            i, j = span[1], span[3]
+        assert alignment.uneven_groups(a, b) == expected
+    assert alignment.uneven_groups([], []) == []
+
+
+def test_words_are_encoded_as_in_their_text(vocabularies):
+    """Words apart from their text, with white space and odd characters in all places."""
+    aligner = alignment.Aligner(*vocabularies)
+    byte_level, pieces = libraries()
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(["a", "Zz", " ", "  ", "\n", "\t", "\x1c", "\xa0", "\u3000", "'s", "!", "7", "é", "天", "▁", "<s>", "\U0001f642", "\U000323b0"], k=rng.randint(1, 14))) for _ in range(5000)]
+    for text, (n_a, n_b, n_groups) in zip(texts, aligner.align(texts).sizes.tolist()):
+        whole = plain_groups(text)
+        assert n_groups == len(whole) and (not whole or (n_a, n_b) == (len(byte_level.encode(" " + text, add_special_tokens=False)), len(pieces.encode(text))))
 
 
 @pytest.mark.parametrize("block, wide", [(6_000_000, 64), (2000, 1)])
