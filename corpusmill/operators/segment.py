@@ -167,14 +167,6 @@ class Tokenizer:
 
         self._cut_runs = _cut_runs.asNondeterministic()
 
-    def segment(self, text: Column) -> Column:
-        """Tokens of the text: whitespace dropped, Han runs cut by the lexicon,
-        other runs whole. Concatenated, they give the text without whitespace."""
-        runs = F.regexp_extract_all(text, F.lit(RUN_PATTERN), 0)
-        cuts = self._cut_runs(han_runs(runs))
-        merged = F.flatten(F.zip_with(runs, cuts, lambda run, cut: F.coalesce(cut, F.array(run))))
-        return F.when(cuts.isNull(), runs).otherwise(merged)
-
     def drop_stopwords(self, tokens: Column, strip: bool = True) -> Column:
         """Tokens stripped of whitespace, without empty ones and stopwords
         (exact, case-sensitive); order and repeats are kept."""
@@ -186,9 +178,12 @@ class Tokenizer:
         return F.filter(tokens, lambda t: t != "")
 
     def add_tokens(self, df: DataFrame, text: str, out: str = "tokens", stopwords: bool = True) -> DataFrame:
-        """Add column ``out`` with the tokens of column ``text`` (segmentation
-        only when ``stopwords`` is false). Row-local with shipped dictionaries;
-        by joins when a dictionary is over its size bound."""
+        """Add column ``out`` with the tokens of column ``text``: white space is
+        dropped, Han runs are cut by the lexicon, other runs are whole. With
+        ``stopwords`` null text gives no tokens and stopwords are left out; without,
+        it gives null, and the tokens concatenate to the text without white space.
+        Row-local with shipped dictionaries; by joins when a dictionary is over its
+        size bound."""
         if self.by_join:
             from corpusmill.operators.lattice_join import add_tokens_by_join
 
@@ -197,14 +192,15 @@ class Tokenizer:
             added = add_tokens_by_join(stripped, "_tok_text", out, self.lexicon_frame,
                                        self.stopword_frame if stopwords else None)
             return added.drop("_tok_text")
-        column = self.tokenize(F.col(text)) if stopwords else self.segment(F.col(text))
-        return df.withColumn(out, column)
-
-    def tokenize(self, text: Column) -> Column:
-        """Strip, segment, drop empty tokens and stopwords. Segmented tokens
-        hold no whitespace, so they need no second strip. Null text gives []."""
-        tokens = self.segment(strip_unicode(F.coalesce(text, F.lit(""))))
-        return self.drop_stopwords(tokens, strip=False)
+        # Runs and cuts have columns of their own: each is used twice, and Python runs once for each row.
+        body = strip_unicode(F.coalesce(F.col(text), F.lit(""))) if stopwords else F.col(text)
+        split = df.withColumn("_runs", F.regexp_extract_all(body, F.lit(RUN_PATTERN), 0))
+        cut = split.withColumn("_cuts", self._cut_runs(han_runs(F.col("_runs"))))
+        merged = F.flatten(F.zip_with("_runs", "_cuts", lambda run, cut: F.coalesce(cut, F.array(run))))
+        tokens = F.when(F.col("_cuts").isNull(), F.col("_runs")).otherwise(merged)
+        if stopwords:  # segmented tokens hold no white space, so they need no second strip
+            tokens = self.drop_stopwords(tokens, strip=False)
+        return cut.withColumn(out, tokens).drop("_runs", "_cuts")
 
 
 def remove_stopwords_frame(df: DataFrame, tokens: str, out: str, stopwords: DataFrame,

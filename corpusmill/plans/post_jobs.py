@@ -10,7 +10,9 @@ from pyspark.sql import types as T
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day, yearless_post_time
 from corpusmill.functions.urls import last_repost_count, path_keywords
 from corpusmill.operators.partitioning import partitioned
+from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import enrich_rows, reject_reason, thread_text
+from corpusmill.operators.wordtags import join_unknown_words
 from corpusmill.plans.inputs import Inputs
 from corpusmill.session import run_dir
 from corpusmill.sinks.tables import VersionedTable
@@ -156,10 +158,18 @@ def thread_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
-    i = Inputs(spark, data_dir)
+    return _segmented_bodies(Inputs(spark, data_dir)).select("_id", "tokens")
+
+
+def _segmented_bodies(i: Inputs) -> DataFrame:
     staged = distinct_staged(partitioned(i.staged_posts, "_id")).where(F.col("value.content").isNotNull())
     bodies = staged.select("_id", F.col("value.content").alias("content"))
-    return i.tokenizer.add_tokens(bodies, "content", "tokens", stopwords=False).select("_id", "tokens")
+    return Tokenizer(i.spark, i.lexicon).add_tokens(bodies, "content", "tokens", stopwords=False)
+
+
+def tag_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged post bodies in words, also those that the lexicon lacks, which are listed as ``new_words``."""
+    return join_unknown_words(_segmented_bodies(Inputs(spark, data_dir)), "content").select("_id", "tokens", "new_words")
 
 
 # -- post files ---------------------------------------------------------------

@@ -49,3 +49,10 @@ def test_listing_jobs_never_read_content(spark, data_root):
 def test_filters_reach_the_scan(spark, data_root):
     text = formatted(crawl_jobs.stale_stored_documents(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(src_file)" in text
+
+
+def test_texts_go_to_python_once(spark, data_root):
+    """Tokenizing calls the segmentation function once for each row."""
+    folder = os.path.join(data_root, "sf0.001")
+    for job in (post_jobs.segment_words, doc_jobs.tokenize_documents, page_jobs.page_token_counts):
+        assert executed(job(spark, folder)).split("== Initial Plan ==")[0].count("_cut_runs(") == 1, job.__name__

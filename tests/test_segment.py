@@ -76,7 +76,7 @@ def test_segment_and_tokenize(spark):
     tok = tokenizer(spark)
     rows = [("研究生命起源",), ("1.25% X-Ray",), ("the The x  x",), (None,), ("　研究的生命　",), ("",)]
     df = spark.createDataFrame(rows, "t string")
-    got = df.select("t", tok.segment(F.col("t")).alias("seg"), tok.tokenize(F.col("t")).alias("tok")).collect()
+    got = tok.add_tokens(tok.add_tokens(df, "t", "seg", stopwords=False), "t", "tok").collect()
     by = {r["t"]: r for r in got}
     assert by["研究生命起源"]["seg"] == ["研究", "生命", "起源"]
     assert by["1.25% X-Ray"]["seg"] == ["1.25", "%", "X", "-", "Ray"]
@@ -91,7 +91,7 @@ def test_segment_and_tokenize(spark):
 def test_tokens_concatenate_to_text_without_whitespace(spark, texts):
     tok = tokenizer(spark)
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    for r in df.select("t", tok.segment(F.col("t")).alias("seg")).collect():
+    for r in tok.add_tokens(df, "t", "seg", stopwords=False).collect():
         assert "".join(r["seg"]) == re.sub(r"\s", "", r["t"])
 
 
@@ -113,7 +113,7 @@ def test_new_words_are_rediscovered(spark):
         texts.append(f"{a}{'好坏大小多少'[i % 6]}蓝莓{'甜酸红绿'[i % 4]}{b}，{'买卖喝冷热'[i % 5]}汽水{'瓶罐杯'[i % 3]}。")
     lexicon = spark.createDataFrame(LEXICON, "word string, freq bigint")
     tok = Tokenizer(spark, lexicon)
-    segmented = spark.createDataFrame([(t,) for t in texts], "t string").select(tok.segment(F.col("t")).alias("tokens"))
+    segmented = tok.add_tokens(spark.createDataFrame([(t,) for t in texts], "t string"), "t", "tokens", stopwords=False)
     found = {r["word"] for r in discover_new_words(segmented, lexicon, min_entropy=1.0).collect()}
     assert {"蓝莓", "汽水"} <= found
     assert not found & {w for w, _ in LEXICON}
