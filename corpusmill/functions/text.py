@@ -164,3 +164,10 @@ def reflow(c: Column) -> Column:
     """Insert a newline before every opening or closing block tag that does not
     already follow one; removing the inserted newlines restores the input."""
     return F.regexp_replace(c, r"(?i)(?<!\n)(?=" + BLOCK_TAG_START + ")", "\n")
+
+
+def text_lines(html: Column) -> Column:
+    """The lines of visible text of a page, each block on its own, without white
+    space around them and without empty ones."""
+    lines = F.split(visible_text(reflow(html)), "\n")
+    return F.filter(F.transform(lines, strip_unicode), lambda line: line != "")

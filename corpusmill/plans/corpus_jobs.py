@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.text import decode_entities, strip_noise
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day
 from corpusmill.operators.articles import with_article_text
+from corpusmill.operators.bursts import find_bursts
 from corpusmill.operators.newwords import discover_new_words as discover
 from corpusmill.operators.partitioning import partitioned, spread
 from corpusmill.operators.segment import Tokenizer
@@ -79,23 +80,44 @@ def build_post_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(feed.select("origin", "post_id", "source", "user", "content", "created_at", "keywords", "retweet_num", "text", "tokens"), "post-feed")
 
 
+def _dated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(day, post, text_id, tokens)``: web documents, once for each day and row, and posts."""
+    docs = (retokenized(spark, data_dir).where(F.col("timestamp").isNotNull())
+            .select(utc_day(F.col("timestamp")).alias("day"), F.lit(0).alias("post"), F.struct("kind", "src_file").alias("text_id"), "tokens"))
+    posts = build_post_feed(spark, data_dir).select(
+        utc_day(F.timestamp_micros(F.round(F.col("created_at") * 1e6).cast("bigint"))).alias("day"), F.lit(1).alias("post"),
+        F.struct(F.col("origin").alias("kind"), F.col("post_id").alias("src_file")).alias("text_id"), "tokens")
+    return docs.union(posts)
+
+
+def _daily_mentions(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """In how many web documents and posts each term is on each day; repeats within one count once."""
+    found = texts.select("day", "post", "text_id", F.explode(F.array_distinct("tokens")).alias("term")).join(terms, "term", "left_semi").distinct()
+    daily = found.groupBy("term", "day").agg(F.count_if(F.col("post") == 0).alias("web_docs"), F.count_if(F.col("post") == 1).alias("posts"))
+    return daily.withColumn("mentions", F.col("web_docs") + F.col("posts"))
+
+
+def _terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Inputs(spark, data_dir).lexicon.select(F.col("word").alias("term")).distinct()
+
+
 def term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web documents and posts that mention each lexicon term per UTC day, and how
     that compares with the seven days before."""
-    terms = Inputs(spark, data_dir).lexicon.select(F.col("word").alias("term")).distinct()
-    mention = F.explode(F.array_distinct("tokens")).alias("term")
-    docs = (retokenized(spark, data_dir).where(F.col("timestamp").isNotNull())
-            .select("kind", "src_file", utc_day(F.col("timestamp")).alias("day"), mention).join(terms, "term", "left_semi").distinct())
-    posts = build_post_feed(spark, data_dir).select(utc_day(F.timestamp_micros(F.round(F.col("created_at") * 1e6).cast("bigint"))).alias("day"), mention)
-    both = (docs.select("term", "day", F.lit(1).alias("web"), F.lit(0).alias("post"))
-            .union(posts.join(terms, "term", "left_semi").select("term", "day", F.lit(0), F.lit(1))))
-    daily = both.groupBy("term", "day").agg(F.sum("web").alias("web_docs"), F.sum("post").alias("posts"))
-    daily = daily.withColumn("mentions", F.col("web_docs") + F.col("posts"))
+    daily = _daily_mentions(_dated_texts(spark, data_dir), _terms(spark, data_dir))
     week = Window.partitionBy("term").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
     daily = daily.withColumn("week_before", F.coalesce(F.sum("mentions").over(week), F.lit(0).cast("bigint")))
     return daily.withColumn("growth", F.when(F.col("week_before") > 0, 7 * F.col("mentions") / F.col("week_before")))
 
 
+def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a lexicon term is mentioned in unusually many of the
+    web documents and posts, with how strongly they stand out."""
+    texts = stored(_dated_texts(spark, data_dir), "dated-texts")
+    totals = texts.select("day", "post", "text_id").distinct().groupBy("day").agg(F.count(F.lit(1)).alias("texts"))
+    return find_bursts(_daily_mentions(texts, _terms(spark, data_dir)), totals)
+
+
 def _keyword_counts(docs: DataFrame, keywords: list[str]) -> DataFrame:
     """``docs (kind, src_file, stored_at, text)`` to one row for each keyword that a
     text holds, with the number of places where it starts. ASCII case is ignored."""

@@ -70,10 +70,13 @@ class Inputs:
         """Crawl file rows with ``kind`` (null when unrouted); content untouched."""
         return add_route(self.crawl_files, self.routes, keep_unrouted=keep_unrouted)
 
-    def page_versions(self) -> DataFrame:
-        """Distinct ``.txt`` versions that are not post files (unrouted included)."""
+    def page_versions(self, paths: DataFrame | None = None) -> DataFrame:
+        """Distinct ``.txt`` versions that are not post files (unrouted included),
+        of all paths or of ``paths`` (a ``src_file`` column)."""
         files = self.routed_files().where(has_txt_extension(F.col("src_file")))
         files = files.where(F.col("kind").isNull() | (F.col("kind") != POST_KIND))
+        if paths is not None:
+            files = files.join(paths, "src_file", "left_semi")
         return distinct_versions(files)
 
     def page_records(self) -> DataFrame:
