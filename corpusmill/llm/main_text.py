@@ -38,8 +38,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Element names and words in classes or ids that stand for what is not main text.
 BOILERPLATE = frozenset("""ad ads advert advertisement advertising aside banner breadcrumb breadcrumbs button captcha comment comments
 consent cookie cookies disqus footer form gdpr head header login masthead menu modal nav navbar navigation newsletter notice pager
-pagination popup promo related replies reply select share sharing sidebar signup social sponsor sponsored subscribe textarea
+pagination popup promo discussion discussions guestbook related replies reply select share sharing sidebar signup social sponsor sponsored subscribe textarea
 title toolbar widget""".split())
+#: A class of one of each, such as ``user-reviews``, stands for reader comments.
+READERS = frozenset("customer guest member reader readers user users visitor".split())
+OPINIONS = frozenset("feedback opinion opinions post posts review reviews".split())
 #: Of these, names that stand for headlines when they are classes.
 HEADLINES = frozenset({".head", ".header", ".title"})
 #: Elements that can hold a whole text, and those that belong to the page when they lie in its body.
@@ -47,11 +50,10 @@ CONTAINERS = frozenset("body div main section td".split())
 PAGE_PARTS = frozenset("footer head header nav".split())
 #: Pages that the weights are learned from, drawn by a hash.
 MAX_LABELLED = 5_000
-MAX_FEATURES = 2_000
 TAG_SCORE = -0.05
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z) | <(script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][^\s/<>]*)([^<>]*)> | <[!?][^<>]*> | [^<]+ | <""", re.S | re.I | re.X)
+    | <(/?)([a-z][^\s/<>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^<>])*+)> | <[!?][^<>]*+> | [^<]++ | <""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -64,6 +66,8 @@ class Element:
 
 def features_of(name: str, attributes: str) -> tuple[str, ...]:
     words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()) if w}
+    if words & READERS and words & OPINIONS:
+        words.add("comments")
     named = () if words and name not in BOILERPLATE else (name,)  # a class says more than the name of its element
     return (*named, *sorted(f".{w}" for w in words))
 
@@ -189,7 +193,7 @@ def _labelled_words(page: str) -> Counter:
 
 def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[str, float]:
     """The weight of each element name and class in at most about ``max_labelled``
-    pages; of more than ``MAX_FEATURES`` names, the commonest."""
+    pages."""
     n = pages.count()
     texts = pages.select(text_or_empty("html").alias("html"))
     if n > max_labelled:
@@ -203,7 +207,7 @@ def learn_weights(pages: DataFrame, max_labelled: int = MAX_LABELLED) -> dict[st
 
     counted = texts.mapInArrow(count, "feature string, inside boolean, n long").groupBy("feature").agg(
         F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n"))
-    rows = counted.orderBy(F.desc("n"), "feature").limit(MAX_FEATURES).collect()
+    rows = counted.collect()
     total = max((r["n"] for r in rows), default=0)
     inside = max((r["inside"] for r in rows), default=0)
     odds = lambda a, b: math.log((a + 1) / (b + 1))

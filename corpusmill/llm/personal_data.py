@@ -73,7 +73,7 @@ def _mails(text: str) -> Iterator[tuple[int, int]]:
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """``(kind, start, end)`` of what the strict patterns find, by kind and start."""
     found = [(0, a, b) for a, b in _mails(text)]
-    found += [(1, *m.span()) for m in _ADDRESS.finditer(text) if all(len(x.lstrip("0")) < 4 and int(x) < 256 for x in m[0].split("."))]
+    found += [(1, *m.span()) for m in _ADDRESS.finditer(text) if all(len(own := x.lstrip("0")) < 4 and int(own or 0) < 256 for x in m[0].split("."))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = re.sub("[ -]", "", match[0])

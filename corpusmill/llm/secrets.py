@@ -35,6 +35,8 @@ MAX_SAMPLE = 50_000
 #: Least log-likelihood ratio for each character.
 MARGIN = 0.5
 MARK = "\x01"
+#: Matches of a text are summed up and searched in blocks of this many.
+BLOCK = 128
 
 
 def _pieces(text: Column, pattern: str) -> Column:
@@ -43,17 +45,29 @@ def _pieces(text: Column, pattern: str) -> Column:
     return F.split(F.regexp_replace(plain, pattern, f"{MARK}$1{MARK}$2{MARK}"), MARK)
 
 
-def _spans(pieces: str, order: int, least: int) -> Column:
-    """``(start, kind, end, value)`` of the secrets of at least ``least`` characters among ``pieces``."""
-    return F.expr(f"""
-        aggregate({pieces},
-            named_struct('at', 0, 'nth', 0, 'lead', 0, 'spans', cast(array() AS array<struct<start:int,kind:int,end:int,value:string>>)),
-            (s, p) -> named_struct(
-                'at', s.at + length(p), 'nth', (s.nth + 1) % 3, 'lead', if(s.nth = 1, s.at, s.lead),
-                'spans', if(s.nth = 2 AND length(p) >= {least},
-                            array_append(s.spans, named_struct('start', s.lead, 'kind', {order}, 'end', s.at + length(p), 'value', p)),
-                            s.spans)),
-            s -> s.spans)""")
+def _each(size: Column, make) -> Column:
+    """``make`` of each whole number below ``size``."""
+    return F.transform(F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>")), make)
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda s, x: s + x)
+
+
+def _with_matches(docs: DataFrame, i: int, least: int) -> DataFrame:
+    """Adds ``_spans{i}``: ``(start, kind, end, value)`` of the secrets of at least
+    ``least`` characters among ``_pieces{i}``. A piece starts where all before it
+    end; these are summed up by blocks, so that a text may hold very many matches."""
+    pieces, sizes, blocks, before, at = (F.col(f"_{x}{i}") for x in ("pieces", "sizes", "blocks", "before", "at"))
+    block = lambda n: F.floor(n / BLOCK).cast("int")
+    docs = docs.withColumn(f"_sizes{i}", F.transform(pieces, F.length))
+    docs = docs.withColumn(f"_blocks{i}", _each(block(F.size(sizes) + BLOCK - 1), lambda b: _sum(F.slice(sizes, b * BLOCK + 1, BLOCK))))
+    docs = docs.withColumn(f"_before{i}", F.transform(blocks, lambda _, b: _sum(F.slice(blocks, 1, b))))
+    docs = docs.withColumn(f"_at{i}", F.transform(sizes, lambda _, n: F.when(F.size(before) > 1, F.get(before, block(n))).otherwise(0)
+                                                  + _sum(F.slice(sizes, block(n) * BLOCK + 1, n % BLOCK))))
+    spans = _each(F.floor(F.size(sizes) / 3).cast("int"), lambda m: F.struct(
+        F.get(at, 3 * m + 1).alias("start"), F.lit(i).alias("kind"), F.get(at, 3 * m + 3).alias("end"), F.get(pieces, 3 * m + 2).alias("value")))
+    return docs.withColumn(f"_spans{i}", F.filter(spans, lambda s: F.length(s["value"]) >= least))
 
 
 def with_spans(docs: DataFrame, text: Column) -> DataFrame:
@@ -61,11 +75,18 @@ def with_spans(docs: DataFrame, text: Column) -> DataFrame:
     strings to be judged that don't touch them as ``_candidates``."""
     patterns = [*PATTERNS.values(), (CANDIDATE, 16)]
     docs = docs.withColumns({f"_pieces{i}": _pieces(text, p) for i, (p, _) in enumerate(patterns)})
-    docs = docs.withColumns({f"_spans{i}": _spans(f"_pieces{i}", i, least) for i, (_, least) in enumerate(patterns)})
+    for i, (_, least) in enumerate(patterns):
+        docs = _with_matches(docs, i, least)
     last = len(patterns) - 1
     docs = docs.withColumn("_known", F.sort_array(F.concat(*[f"_spans{i}" for i in range(last)])))
-    free = F.filter(f"_spans{last}", lambda c: ~F.exists("_known", lambda k: (k["start"] < c["end"]) & (c["start"] < k["end"])))
-    return docs.withColumn("_candidates", free).drop(*[f"_{x}{i}" for x in ("pieces", "spans") for i in range(len(patterns))])
+    own = lambda b: F.slice("_known", b * BLOCK + 1, BLOCK)
+    docs = docs.withColumn("_groups", _each(F.ceil(F.size("_known") / BLOCK).cast("int"), lambda b: F.struct(
+        F.get("_known", b * BLOCK)["start"].alias("start"), F.array_max(F.transform(own(b), lambda k: k["end"])).alias("end"), own(b).alias("known"))))
+    meets = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    free = F.filter(f"_spans{last}", lambda c: ~F.exists("_groups", lambda g: meets(g, c) & F.exists(g["known"], lambda k: meets(k, c))))
+    free = F.when(F.size("_groups") == 0, F.col(f"_spans{last}")).otherwise(free)
+    made = [f"_{x}{i}" for x in ("pieces", "sizes", "blocks", "before", "at", "spans") for i in range(len(patterns))]
+    return docs.withColumn("_candidates", free).drop("_groups", *made)
 
 
 def _pairs(value: Column) -> Column:

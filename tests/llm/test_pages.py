@@ -1,7 +1,9 @@
 """Page operators: archives, main text, language."""
 
 import hashlib
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.llm import language, main_text, warc
@@ -65,6 +67,25 @@ def test_main_text_of_odd_pages(spark):
     assert (found[2], found[3], found[5]) == ("", "", "")
 
 
+def test_quoted_attributes_are_no_text():
+    for tag in ("""<p data-x="1>0">""", "<p data-x='a > b' class=x>", """<p title="<b>bold</b>">""", "<p don't>", """<p title= ">" alt=">">"""):
+        assert main_text.main_text(f"<article>{tag}Hello</p></article>", {}) == "Hello", tag
+    assert main_text.main_text("""<article><p title="never closed>Hello</p></article>""", {}) == "Hello"
+
+
+@pytest.mark.parametrize("page", ["<" + "a" * 1_000_000, "<a " + "x" * 1_000_000, "<a ='" * 200_000, '<a x="' + "y" * 1_000_000, "<a " + "='b'" * 250_000])
+def test_tags_that_never_close(page):
+    started = time.monotonic()
+    main_text.main_text("<article>" + page, {})
+    assert time.monotonic() - started < 2
+
+
+def test_reader_comments_within_an_article():
+    for name in ("user-reviews", "discussion", "comment-list", "reader_posts"):
+        assert main_text.main_text(f"<article><p>{prose(1, 50)}</p><div class='{name}'><p>{prose(2, 50)}</div></article>", {}) == prose(1, 50)
+    assert main_text.main_text(f"<article class='film review'><p>{prose(1, 50)}</p></article>", {}) == prose(1, 50)
+
+
 def test_adverts_between_paragraphs_cut_off_no_text():
     advert = f"<div class=ad>{prose(1, 12)}</div>"
     head, long, tail = prose(2, 6), prose(3, 300), prose(4, 100)
