@@ -11,7 +11,7 @@ from corpusmill.functions.urls import url_domain
 from corpusmill.operators import routing
 from corpusmill.operators.validation import validate_versions
 from corpusmill.plans.inputs import Inputs
-from corpusmill.session import run_dir
+from corpusmill.session import run_dir, stored
 from corpusmill.sources import crawl
 
 
@@ -132,10 +132,10 @@ def crawl_volume_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = routing.add_route(files, i.routes)
     versions = crawl.distinct_versions(routed)
     host = F.try_element_at(F.split("src_file", "/"), F.lit(5))
-    grouped = versions.groupBy("kind", host.alias("host")).agg(
+    grouped = stored(versions.groupBy("kind", host.alias("host")).agg(
         F.count(F.lit(1)).alias("files"),
         F.count_distinct("src_file").alias("paths"),
         F.sum("length").alias("bytes"),
-    )
+    ), "host-volumes")
     total = grouped.agg(F.sum("files")).first()[0] or 0
     return grouped.withColumn("share", F.col("files") / F.lit(float(total)) if total else F.lit(None).cast("double"))

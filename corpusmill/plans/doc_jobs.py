@@ -13,7 +13,7 @@ from corpusmill.operators.segment import remove_stopwords_frame
 from corpusmill.operators.segment import render_tokens as join_tokens
 from corpusmill.operators.partitioning import partitioned, spread
 from corpusmill.plans.inputs import DOC_COLUMNS, Inputs
-from corpusmill.session import run_dir
+from corpusmill.session import run_dir, stored
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources.crawl import PAGE_KINDS
 
@@ -215,7 +215,7 @@ def heavy_tokens_approx(spark: SparkSession, data_dir: str, share: float = 0.005
     Counts are exact (partial aggregation keeps hot tokens cheap); the total is
     one scalar aggregate."""
     rows = _token_rows(spark, data_dir, "kind")
-    counts = rows.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = stored(rows.groupBy("token").agg(F.count(F.lit(1)).alias("occurrences")), "token-counts")
     total = counts.agg(F.sum("occurrences")).first()[0] or 0
     return counts.where(F.col("occurrences") >= F.lit(share * total))
 

@@ -14,7 +14,7 @@ from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import enrich_rows, reject_reason, thread_text
 from corpusmill.operators.wordtags import join_unknown_words
 from corpusmill.plans.inputs import Inputs
-from corpusmill.session import run_dir
+from corpusmill.session import run_dir, stored
 from corpusmill.sinks.tables import VersionedTable
 from corpusmill.sources import crawl
 from corpusmill.sources.staging import (
@@ -220,7 +220,7 @@ def ingest_post_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post files of the crawl tree into a post table: quarantine rejects,
     insert only unseen paths; a second run adds nothing."""
     i = Inputs(spark, data_dir)
-    rows = post_file_rows(i.post_versions(), i.tokenizer)
+    rows = stored(post_file_rows(i.post_versions(), i.tokenizer), "post-file-outcomes")
     rows.where(F.col("reason").isNotNull()).select("src_file", "modified", "reason").write.parquet(
         run_dir(spark, "post-file-quarantine"))
     accepted = rows.where(F.col("reason").isNull()).select(*[f.name for f in POST_FILE_SCHEMA.fields])
