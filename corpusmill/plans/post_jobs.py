@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day, yearless_post_time
 from corpusmill.functions.urls import last_repost_count, path_keywords
+from corpusmill.operators.influence import rank_users
 from corpusmill.operators.partitioning import partitioned
 from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import enrich_rows, reject_reason, thread_text
@@ -156,6 +157,15 @@ def thread_activity_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def influential_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How influential each user of a staged collection is: who draws comments from
+    users who draw comments themselves. Comments on one's own threads don't count."""
+    threads = upsert_posts(spark, data_dir).where(F.col("value").isNotNull())
+    links = threads.select(F.col("collection").alias("network"), F.col("value.user").alias("target"), F.explode("value.comment_comment").alias("comment"))
+    links = links.select("network", F.col("comment.user").alias("source"), "target").where(F.col("source") != F.col("target"))
+    return rank_users(links).withColumnRenamed("network", "collection")
+
+
 def segment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged post bodies segmented with the user lexicon (no stopword removal)."""
     return _segmented_bodies(Inputs(spark, data_dir)).select("_id", "tokens")
