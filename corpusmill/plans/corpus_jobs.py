@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import decode_entities, strip_noise
@@ -175,13 +175,19 @@ def articles_for_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> Da
             .select("search", "rank", *DOC_KEY, "matched", "score"))
 
 
+def _within_articles(parts: Column) -> Column:
+    """What lies in article elements, also in nested ones and after them, of a page cut before each of their tags."""
+    closes, opens = lambda p: p.startswith("</"), lambda p: p.rlike("(?i)^<article(?=[\\s/>])")
+    depth = lambda i: F.aggregate(F.slice(parts, 1, i + 1), F.lit(0), lambda d, p: F.when(opens(p), d + 1).when(closes(p), F.greatest(d - 1, F.lit(0))).otherwise(d))
+    return F.array_join(F.filter(parts, lambda p, i: depth(i) > 0), " ")
+
+
 def article_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the article extractor's words against the article
     element of each page, which is hidden from the extractor."""
     pages = spread(Inputs(spark, data_dir).table("pages"), "page_id").select("page_id", "html", strip_noise(F.col("html")).alias("clean"))
     pages = pages.where(F.col("clean").rlike(r"(?i)<article(?=[\s/>])"))
-    inside = F.array_join(F.regexp_extract_all("clean", F.lit(r"(?is)<article(?=[\s/>])[^>]*>(.*?)(?:</article(?=[\s/>])|\z)"), F.lit(1)), " ")
-    truth = decode_entities(F.regexp_replace(inside, r"<[A-Za-z/!?][^>]*>", " "))
+    truth = decode_entities(F.regexp_replace(_within_articles(F.split("clean", r"(?i)(?=</?article(?=[\s/>]))")), r"<[A-Za-z/!?][^>]*>", " "))
     hidden = F.regexp_replace(F.regexp_replace("html", r"(?i)<article(?=[\s/>])[^>]*>", "<div>"), r"(?i)</article(?=[\s/>])[^>]*>", "</div>")
     read = with_article_text(pages.select("page_id", truth.alias("truth"), hidden.alias("html"))).select("page_id", "truth", "text")
     words = lambda c: F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))

@@ -1,9 +1,11 @@
 """Corpus jobs against plain Python on the smallest tables, and on dirty ones."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpusmill.plans import corpus_jobs
 from corpusmill.plans.doc_jobs import tokenize_documents
@@ -67,6 +69,13 @@ def test_trends_add_up(spark, data_root):
         assert r["growth"] == (7 * r["mentions"] / before if before else None)
 
 
+def test_text_within_nested_articles(spark):
+    page = "</article>a<ARTICLE class=x>b<p>c<article>d</article>e<articles>f</article>g<article>h"
+    parts = F.split(F.lit(page), r"(?i)(?=</?article(?=[\s/>]))")
+    found = spark.range(1).select(corpus_jobs._within_articles(parts).alias("t")).first()["t"]
+    assert re.findall("[a-z]", re.sub("<[^>]*>", "", found)) == list("bcdefh")
+
+
 def test_accuracy_of_extraction(spark, data_root):
     rows = [r for r in corpus_jobs.article_extraction_accuracy(spark, f"{data_root}/sf0.01").collect() if r["truth_tokens"]]
     assert sum(r["precision"] or 0 for r in rows) / len(rows) >= 0.85
