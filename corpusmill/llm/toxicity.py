@@ -67,8 +67,8 @@ class Signs:
                      len(words) + len(stems))
 
     def find(self, texts: pa.Array, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows and columns of the signs that each text has, each once."""
-        for block in hasher.blocks(texts):
+        """Rows and columns of the signs that each text has, each once. Case doesn't matter in any alphabet."""
+        for block in hasher.blocks(pc.utf8_lower(texts)):
             rows, pairs = block.rows(), [np.zeros(0, np.int64)]
             for length, (known, columns) in self.by_length.items():
                 word, hashes = block.beginnings(length) if length else (np.arange(len(rows)), block.hashes)
