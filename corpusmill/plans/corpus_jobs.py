@@ -16,11 +16,12 @@ from corpusmill.functions.text import decode_entities, strip_noise
 from corpusmill.functions.times import epoch_text_to_timestamp, utc_day
 from corpusmill.operators.articles import with_article_text
 from corpusmill.operators.bursts import find_bursts
+from corpusmill.operators.linking import link_earlier
 from corpusmill.operators.newwords import discover_new_words as discover
 from corpusmill.operators.partitioning import partitioned, spread
 from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import thread_text
-from corpusmill.plans.doc_jobs import retokenized
+from corpusmill.plans.doc_jobs import UNIQUE_PATH_KINDS, dedupe_by_key, retokenized
 from corpusmill.plans.inputs import Inputs
 from corpusmill.plans.post_jobs import ingest_post_files, path_keywords_job
 from corpusmill.session import run_dir, stored
@@ -118,6 +119,15 @@ def term_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_bursts(_daily_mentions(texts, _terms(spark, data_dir)), totals)
 
 
+def link_posts_to_articles(spark: SparkSession, data_dir: str, hours: int = 72, k: int = 3) -> DataFrame:
+    """The web articles of the last ``hours`` that each post most likely talks about,
+    by the rare words that they share."""
+    posts = build_post_feed(spark, data_dir).select("origin", "post_id", F.round(F.col("created_at") * 1e6).cast("bigint").alias("at"), "tokens")
+    articles = dedupe_by_key(spark, data_dir).where(F.col("kind").isin(*UNIQUE_PATH_KINDS) & F.col("timestamp").isNotNull())
+    articles = Inputs(spark, data_dir).tokenizer.add_tokens(partitioned(articles, "kind", "src_file"), "text", "tokens")
+    return link_earlier(posts, articles.select("kind", "src_file", F.unix_micros("timestamp").alias("at"), "tokens"), hours, k)
+
+
 def _keyword_counts(docs: DataFrame, keywords: list[str]) -> DataFrame:
     """``docs (kind, src_file, stored_at, text)`` to one row for each keyword that a
     text holds, with the number of places where it starts. ASCII case is ignored."""

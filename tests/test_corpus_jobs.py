@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from corpusmill.operators.linking import link_earlier
 from corpusmill.plans import corpus_jobs
-from corpusmill.plans.doc_jobs import tokenize_documents
+from corpusmill.plans.doc_jobs import dedupe_by_key, tokenize_documents
 from corpusmill.plans.inputs import Inputs
 from corpusmill.plans.post_jobs import path_keywords_job
 from corpusmill.plans.rebuild import decode_pages, rebuild_document_table
@@ -17,6 +18,7 @@ KEYS = {
     corpus_jobs.document_keywords: ["kind", "src_file", "stored_at", "rank"],
     corpus_jobs.build_post_feed: ["origin", "post_id"],
     corpus_jobs.term_trends: ["term", "day"],
+    corpus_jobs.link_posts_to_articles: ["origin", "post_id", "rank"],
     corpus_jobs.articles_for_keywords: ["search", "rank"],
     corpus_jobs.article_extraction_accuracy: ["page_id"],
     corpus_jobs.new_word_candidates_accuracy: ["word"],
@@ -60,6 +62,52 @@ def test_articles_for_keywords_equal_a_search_by_hand(spark, data_root):
     assert {(r["search"], r["rank"]): (r["kind"], r["src_file"], r["stored_at"], r["matched"]) for r in rows} == expected
 
 
+def links_by_hand(texts, others, hours, k):
+    """``{text key: [(other key, similarity)]}`` from ``(key, microseconds, tokens)`` rows."""
+    holding = Counter(t for _, _, tokens in others for t in set(tokens))
+    weigh = lambda tokens: {t: f * math.log(len(others) / holding[t]) for t, f in Counter(tokens).items() if holding[t]}
+    norm = lambda weights: math.sqrt(sum(w * w for w in weights.values()))
+    weighted, found = [(key, at, weigh(tokens)) for key, at, tokens in others], {}
+    for key, at, tokens in texts:
+        own = weigh(tokens)
+        near = [(other, sum(w * own.get(t, 0) for t, w in weights.items()) / (norm(weights) * norm(own)))
+                for other, then, weights in weighted if at - hours * 3_600_000_000 <= then <= at and norm(weights) * norm(own) > 0]
+        best = sorted((-round(s, 6), other) for other, s in near if round(s, 6) > 0)[:k]
+        if best:
+            found[key] = [(other, -s) for s, other in best]
+    return found
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_posts_are_linked_to_articles_as_by_hand(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    posts = [((r["origin"], r["post_id"]), round(r["created_at"] * 1e6), r["tokens"]) for r in corpus_jobs.build_post_feed(spark, folder).collect()]
+    tokens = {tuple(r)[:3]: r["tokens"] for r in tokenize_documents(spark, folder).collect()}
+    stored = dedupe_by_key(spark, folder).where("kind != 'bbs' AND timestamp IS NOT NULL")
+    articles = [((r["kind"], r["src_file"]), r["at"], tokens[r["kind"], r["src_file"], r["stored_at"]])
+                for r in stored.selectExpr("kind", "src_file", "stored_at", "unix_micros(timestamp) AS at").collect()]
+    found = {}
+    for r in corpus_jobs.link_posts_to_articles(spark, folder).orderBy("origin", "post_id", "rank").collect():
+        found.setdefault((r["origin"], r["post_id"]), []).append(((r["kind"], r["src_file"]), r["similarity"]))
+        assert r["rank"] == len(found[r["origin"], r["post_id"]])
+    assert found == links_by_hand(posts, articles, 72, 3)
+
+
+def test_links_within_and_across_parts_of_a_day(spark):
+    hour = 3_600_000_000
+    words = ["a", "b", "c", "d", "e"]
+    others = [(i, (i % 40) * hour, [words[i % 5], words[i % 3], "all"]) for i in range(120)]
+    texts = [(i, 20 * hour + i * hour, [words[i % 4], words[i % 5], "all", "unknown"]) for i in range(60)] + [(60, 30 * hour, []), (61, 30 * hour, ["all"])]
+    frames = [spark.createDataFrame(rows, f"{key} long, at long, tokens array<string>") for rows, key in ((texts, "text"), (others, "other"))]
+    expected = links_by_hand(texts, others, 24, 4)
+    assert 0 < len(expected) < 60
+    for size in (10, 10**6):
+        found = {}
+        for r in link_earlier(*frames, hours=24, k=4, part_words=size).orderBy("text", "rank").collect():
+            found.setdefault(r["text"], []).append((r["other"], r["similarity"]))
+        assert found == expected
+
+
 def test_trends_add_up(spark, data_root):
     rows = corpus_jobs.term_trends(spark, f"{data_root}/sf0.001").collect()
     mentions = {(r["term"], r["day"].toordinal()): r["web_docs"] + r["posts"] for r in rows}
