@@ -29,6 +29,15 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def latest_rows(df: DataFrame, keys: list[str], latest: list[str]) -> DataFrame:
+    """Of each key, the row with the largest ``latest`` columns, compared in order.
+
+    It is picked by a ``max_by`` aggregate, which combines map-side, so a key with
+    very many rows does not gather on one task."""
+    winners = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(*latest)).alias("_row"))
+    return winners.select("_row.*")
+
+
 class VersionedTable:
     """A Parquet table kept as numbered complete versions under ``root``."""
 
@@ -125,14 +134,9 @@ class VersionedTable:
         in order) among stored and new rows; write a new version. Applying the
         same rows again gives the same table.
 
-        The winner is picked by a ``max_by`` aggregate, which combines map-side,
-        so a key re-staged very many times does not gather on one task."""
-        both = self.read().unionByName(self._shape(df))
-        names = [f.name for f in self.schema.fields]
-        winners = (both.groupBy(*keys)
-                   .agg(F.max_by(F.struct(*names), F.struct(*latest)).alias("_row"))
-                   .select("_row.*"))
-        self.write_version(winners)
+        See :func:`latest_rows`; every upsert writes the whole table, so frequent small
+        ones are better served by :class:`corpusmill.sinks.buckets.BucketedTable`."""
+        self.write_version(latest_rows(self.read().unionByName(self._shape(df)), keys, latest))
 
     def drop_where(self, condition) -> None:
         """Write a new version without the rows matching ``condition``."""
