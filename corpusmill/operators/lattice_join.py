@@ -18,30 +18,16 @@ so each distinct text is segmented once.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from corpusmill.operators.segment import RUN_PATTERN, _cut
+from corpusmill.operators.segment import RUN_PATTERN, _cut, lexicon_cost_table
 
 _HAN = r"\p{IsHan}"
 
 
-def lexicon_cost_table(lexicon: DataFrame) -> tuple[DataFrame, int, int]:
-    """(word, cost) rows, the fallback cost and the longest word length."""
-    freqs = lexicon.select("word", F.coalesce(F.col("freq"), F.lit(1)).alias("f"))
-    stats = freqs.agg(F.sum("f").alias("total"), F.max(F.length("word")).alias("longest")).first()
-    total = int(stats["total"] or 0)
-    if total <= 0:
-        return freqs.select("word", F.lit(0).cast("bigint").alias("cost")).limit(0), 0, 1
-    costs = freqs.where(F.col("f") > 0).select(
-        "word", F.round(F.lit(-1000.0) * F.log(F.col("f") / F.lit(float(total)))).cast("bigint").alias("cost"))
-    return costs, round(-1000 * math.log(1 / total)), int(stats["longest"] or 1)
-
-
 def add_tokens_by_join(df: DataFrame, text: str, out: str, lexicon: DataFrame,
                        stopwords: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the segmentation of ``text`` (whitespace dropped), without

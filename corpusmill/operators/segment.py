@@ -56,17 +56,24 @@ class LexiconCosts:
     max_len: int
 
 
-def lexicon_costs(lexicon: DataFrame) -> LexiconCosts:
-    """Word costs from a ``word, freq`` table (a null frequency counts as 1)."""
-    rows = collect_bounded(lexicon.select("word", "freq"), MAX_LEXICON_WORDS, "lexicon")
-    freqs = {r["word"]: (1 if r["freq"] is None else int(r["freq"])) for r in rows}
-    total = sum(freqs.values())
+def lexicon_cost_table(lexicon: DataFrame) -> tuple[DataFrame, int, int]:
+    """(word, cost) rows from a ``word, freq`` table (a null frequency counts as 1),
+    the fallback cost and the longest word length."""
+    freqs = lexicon.select("word", F.coalesce(F.col("freq"), F.lit(1)).alias("f"))
+    stats = freqs.agg(F.sum("f").alias("total"), F.max(F.length("word")).alias("longest")).first()
+    total = int(stats["total"] or 0)
     if total <= 0:
-        return LexiconCosts({}, 0, 1)
-    costs = {w: round(-1000 * math.log(f / total)) for w, f in freqs.items() if f > 0}
-    fallback = round(-1000 * math.log(1 / total))
-    max_len = max((len(w) for w in costs), default=1)
-    return LexiconCosts(costs, fallback, max_len)
+        return freqs.select("word", F.lit(0).cast("bigint").alias("cost")).limit(0), 0, 1
+    costs = freqs.where(F.col("f") > 0).select(
+        "word", F.round(F.lit(-1000.0) * F.log(F.col("f") / F.lit(float(total)))).cast("bigint").alias("cost"))
+    return costs, round(-1000 * math.log(1 / total)), int(stats["longest"] or 1)
+
+
+def lexicon_costs(lexicon: DataFrame) -> LexiconCosts:
+    """The same costs as a dictionary, for a lexicon of bounded size."""
+    table, fallback, longest = lexicon_cost_table(lexicon)
+    rows = collect_bounded(table, MAX_LEXICON_WORDS, "lexicon")
+    return LexiconCosts({r["word"]: r["cost"] for r in rows}, fallback, longest)
 
 
 def _is_ascii_letter(ch: str) -> bool:

@@ -100,3 +100,12 @@ def test_binary_tree_reader(spark, scratch):
     files = crawl.read_crawl_tree(spark, scratch).collect()
     assert [os.path.basename(r["src_file"]) for r in files] == ["a.txt"]
     assert files[0]["length"] == len(files[0]["content"])
+
+
+def test_very_many_route_fragments(spark):
+    fragments = [(f"kind{i % 7}", f"/{i}/") for i in range(12_000)] + [("long", "/5/x"), ("other", "/5/"), ("odd", "[é*")]
+    routes = spark.createDataFrame([(kind, ":".join(f for k, f in fragments if k == kind) + "::") for kind in {k for k, _ in fragments}], "kind string, paths string")
+    paths = ["/5/x", "/a/5/y", "/11999/12/", "/12000/", "", "é[é*", "/5/6/x/5/x", None]
+    found = {r["src_file"]: (r["kind"], r["fragment"]) for r in routing.add_route(spark.createDataFrame([(p,) for p in paths], "src_file string"), routes, keep_unrouted=True).collect()}
+    best = lambda path: min(((-len(f), k, f) for k, f in fragments if f in path), default=(0, None, None))[1:]
+    assert found == {p: best(p or "") for p in paths}
