@@ -7,8 +7,8 @@ where the item's words occur verbatim. Positions whose first three words occur
 nowhere in the benchmark can match no suffix and are left out of the array.
 
 A match is a window of ``window`` consecutive item words; an item with fewer
-words, but not none, is one window. Matches on neighbouring words join into
-longer ones.
+words, but not none, is one window. Matched words that touch form a span, whatever
+items they come from; the longest match is a passage of one item, word by word.
 
 Null texts have no words: such a document is clean, such an item matches
 nothing. Items without an id still mark documents, but cannot be named.
@@ -37,16 +37,18 @@ PASS_BYTES = 64 << 20
 
 @dataclass
 class Queries:
-    """The benchmark's windows: their words, padded with 0, lengths and items."""
+    """The benchmark's windows: their words, padded with 0, lengths, items and places in them."""
 
     words: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
+    places: np.ndarray
     names: list
 
     @staticmethod
     def of(texts: pa.Array, names: list, window: int) -> Queries:
-        words, lengths, items = [np.zeros((0, window), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        words = [np.zeros((0, window), np.uint64)]
+        lengths, items, places = ([np.zeros(0, np.int64)] for _ in range(3))
         for block in WordHasher().blocks(texts):
             counts = block.counts
             rest, rows = block.remaining(), block.rows()
@@ -56,7 +58,8 @@ class Queries:
             words.append(_following(block.hashes, at, size, window))
             lengths.append(size)
             items.append(rows[at] + block.first)
-        return Queries(np.concatenate(words), np.concatenate(lengths), np.concatenate(items), names)
+            places.append((counts[rows] - rest)[at])
+        return Queries(*(np.concatenate(x) for x in (words, lengths, items, places)), names)
 
     def leads(self) -> list[tuple[int, np.ndarray]]:
         """By number of leading words (up to ``LEAD``): the sorted hashes of those that begin a window."""
@@ -122,6 +125,17 @@ class Matches:
     start: np.ndarray
     size: np.ndarray
     item: np.ndarray
+    place: np.ndarray
+
+    def passages(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and length of every passage that a document and one item share word by
+        word: matches one word further in both continue a passage."""
+        shift = self.start - self.place
+        order = np.lexsort((self.start, shift, self.item))
+        start, new = self.start[order], np.ones(len(order), bool)
+        new[1:] = (np.diff(start) != 1) | (np.diff(shift[order]) != 0) | (np.diff(self.item[order]) != 0)
+        first = np.flatnonzero(new)
+        return start[first], np.diff(np.append(first, len(order))) - 1 + self.size[order][first]
 
 
 def find_matches(block: WordBlock, queries: Queries, leads: list[tuple[int, np.ndarray]]) -> Matches:
@@ -129,18 +143,20 @@ def find_matches(block: WordBlock, queries: Queries, leads: list[tuple[int, np.n
     low, high = (_bisect(words, queries, after) for after in (False, True)) if len(at) else (np.zeros(1, np.int64),) * 2
     if not (found := np.flatnonzero(high > low)).size:
         none = np.zeros(0, np.int64)
-        return Matches(none, none, none)
+        return Matches(none, none, none, none)
     n = (high - low)[found]
     inner = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    return Matches(at[np.repeat(low[found], n) + inner], np.repeat(queries.lengths[found], n), np.repeat(queries.items[found], n))
+    return Matches(at[np.repeat(low[found], n) + inner], *(np.repeat(x[found], n) for x in (queries.lengths, queries.items, queries.places)))
 
 
-REPORT = "n_words long, spans array<struct<start:long,end:long>>, items array<string>"
+REPORT = "n_words long, spans array<struct<start:long,end:long>>, items array<string>, longest struct<n:long,start:long>"
+NO_MATCH = {"n": 0, "start": None}
 
 
-def _report_rows(texts: pa.Array, queries: Queries, hasher: WordHasher) -> tuple[list, list, list]:
-    """Per row: number of words, matched word ranges (joined, in order), ids of matched items."""
-    counts, spans, items = [], [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
+def _report_rows(texts: pa.Array, queries: Queries, hasher: WordHasher) -> tuple[list, list, list, list]:
+    """Per row: number of words, matched word ranges (joined, in order), ids of matched
+    items, and the first of the longest passages shared with one item."""
+    counts, spans, items, longest = [], [[] for _ in range(len(texts))], [[] for _ in range(len(texts))], [NO_MATCH] * len(texts)
     leads = queries.leads()
     for block in hasher.blocks(texts):
         counts += block.counts.tolist()
@@ -151,6 +167,12 @@ def _report_rows(texts: pa.Array, queries: Queries, hasher: WordHasher) -> tuple
         np.add.at(change, found.start, 1)
         np.add.at(change, found.start + found.size, -1)
         covered = np.cumsum(change)[:-1] > 0
+        start, size = found.passages()
+        row = block.rows()[start]
+        order = np.lexsort((start, -size, row))
+        for i, at in zip(*(x.tolist() for x in np.unique(row[order], return_index=True))):
+            best = order[at]
+            longest[block.first + i] = {"n": int(size[best]), "start": int(start[best] - block.starts[i])}
         row = block.rows()[found.start]
         order = np.lexsort((found.item, row))
         row, item = row[order], found.item[order]
@@ -162,7 +184,7 @@ def _report_rows(texts: pa.Array, queries: Queries, hasher: WordHasher) -> tuple
             own = covered[block.starts[i]: block.starts[i] + block.counts[i]]
             edges = np.flatnonzero(np.diff(np.concatenate(([False], own, [False])))).tolist()
             spans[block.first + i] = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
-    return counts, spans, [sorted(set(x)) for x in items]
+    return counts, spans, [sorted(set(x)) for x in items], longest
 
 
 def _passes(benchmark: DataFrame, window: int, pass_bytes: int) -> list:
@@ -183,12 +205,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
                       pass_bytes: int = PASS_BYTES) -> DataFrame:
     """``docs`` with one more column, ``benchmark_match``: the number of words,
     the ranges of words (``spans``, ends exclusive) that occur in the benchmark,
-    and the sorted ids of the items that they come from. A column of that name
+    the sorted ids of the items that they come from, and the ``longest`` passage of one
+    item: its number of words and where it starts (null without any). A column of that name
     in ``docs`` is replaced. ``pass_bytes`` bounds what tasks hold of the
     benchmark; a larger one is looked up part by part in as many passes."""
     docs = docs.drop("benchmark_match")
     names = docs.columns
-    arrow = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string()))])
+    arrow = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("items", pa.list_(pa.string())),
+                       ("longest", pa.struct([("n", pa.int64()), ("start", pa.int64())]))])
     queries = _passes(benchmark, window, pass_bytes)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,11 +221,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
             texts = batch.column(names.index("text")).cast(pa.string())
             report = None
             for part in queries:
-                counts, spans, items = _report_rows(texts, part.value, hasher)
-                report = (counts, spans, items) if report is None else (
+                counts, spans, items, longest = _report_rows(texts, part.value, hasher)
+                report = (counts, spans, items, longest) if report is None else (
                     counts, [_union(a, b) for a, b in zip(report[1], spans)],
-                    [sorted({*a, *b}) for a, b in zip(report[2], items)])
-            rows = [{"n_words": n, "spans": s, "items": i} for n, s, i in zip(*report)]
+                    [sorted({*a, *b}) for a, b in zip(report[2], items)],
+                    [max(a, b, key=lambda x: (x["n"], -(x["start"] or 0))) for a, b in zip(report[3], longest)])
+            rows = [{"n_words": n, "spans": s, "items": i, "longest": m} for n, s, i, m in zip(*report)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rows, arrow)], names=[*names, "benchmark_match"])
 
     schema = T.StructType([*docs.schema.fields, T.StructField("benchmark_match", T.StructType.fromDDL(REPORT))])
@@ -229,15 +254,14 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WIN
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document occurs in the benchmark, and which items. The
     ids of the items are given as the SHA-256 of their comma-joined list;
-    ``longest_match`` is the longest run of matched words, from ``longest_start``."""
+    ``longest_match`` is the number of words of the longest passage of one item, from ``longest_start``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = benchmark_matches(docs, read_table(spark, data_dir, "benchmark"))
     match = F.col("benchmark_match")
     hits = F.aggregate(match["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
-    longest = F.array_max(F.transform(match["spans"], lambda s: F.struct((s["end"] - s["start"]).alias("n"), (-s["start"]).alias("at"))))
     return found.select(
         "doc_id", match["n_words"].alias("n_words"), hits.alias("n_hit"),
         F.size(match["items"]).cast("long").alias("n_items"),
         F.sha2(F.array_join(match["items"], ","), 256).alias("items_sha256"),
         (F.size(match["spans"]) > 0).alias("contaminated"),
-        F.coalesce(longest["n"], F.lit(0)).alias("longest_match"), (-longest["at"]).alias("longest_start"))
+        match["longest"]["n"].alias("longest_match"), match["longest"]["start"].alias("longest_start"))
