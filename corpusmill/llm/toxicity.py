@@ -42,7 +42,6 @@ PATTERNS = {
     "masked": r"(?i)\b(?:f[*#@]+k|s[*#@]+t|b[*#@]+ch|a[*#@]+hole)\b",
 }
 MAX_LABELLED = 10_000
-MAX_STEMS = 200
 STEM_LENGTHS = range(4, 9)
 #: What an insult, a harsh word, a learned stem and a pattern weigh before data speak.
 PRIOR_WEIGHTS = (4.0, 1.0, 2.0, 3.0)
@@ -98,10 +97,11 @@ class Scorer:
         return 1 / (1 + np.exp(-total))
 
 
-def telling_stems(marked: DataFrame, limit: int = MAX_STEMS) -> list[str]:
+def telling_stems(marked: DataFrame) -> list[str]:
     """Beginnings of words that toxic documents of ``marked (text, toxic)`` have at
     least 20 times as often as clean ones. Of stems that contain each other, the
-    best stays. Texts with equal words count once."""
+    best stays. Texts with equal words count once. A stem is in at least 2% of
+    the toxic documents, which bounds the number of stems for tables of any size."""
     words = F.array_distinct(F.split(F.lower("text"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"))
     sets = stored(marked.select("toxic", words.alias("words")).distinct(), "words")
     n = {r["toxic"]: r["count"] for r in sets.groupBy("toxic").count().collect()}
@@ -114,12 +114,12 @@ def telling_stems(marked: DataFrame, limit: int = MAX_STEMS) -> list[str]:
     share = (F.col("in_toxic") / toxic) / ((F.col("in_clean") + 1) / clean)
     least = max(5, toxic // 50)  # rarer stems are chance finds
     found = (counts.where((F.col("in_toxic") >= least) & (share >= 20))
-             .orderBy(F.desc(F.col("in_toxic") - 10 * F.col("in_clean")), F.length("stem"), "stem").limit(20 * limit))
+             .orderBy(F.desc(F.col("in_toxic") - 10 * F.col("in_clean")), F.length("stem"), "stem"))
     kept: list[str] = []
     for row in found.collect():
         if not any(row["stem"].startswith(k) or k.startswith(row["stem"]) for k in kept):
             kept.append(row["stem"])
-    return kept[:limit]
+    return kept
 
 
 def label_model(votes: np.ndarray, rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
