@@ -116,3 +116,8 @@ def test_token_counts_match_a_count_by_hand(spark, data_root):
             expected[row["kind"], token][1] += 1
     found = {(r["kind"], r["token"]): [r["occurrences"], r["docs"]] for r in doc_jobs.token_counts_by_kind(spark, folder).collect()}
     assert found == expected
+
+
+def test_page_batches_are_filtered_after_parsing(spark, data_root):
+    plan = doc_jobs.page_batch(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert "split(" not in plan  # a filter that holds the parsing repeats it for every use of a field
