@@ -1,12 +1,14 @@
 import itertools
 import math
 import re
+import tracemalloc
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from corpusmill.operators.segment import LexiconCosts, Tokenizer, cut_run
+from corpusmill.operators.segment import LexiconCosts, Tokenizer, cut_rows, cut_run
 
 LEXICON = [("研究", 50), ("生命", 40), ("起源", 30), ("研究生", 10), ("IPO概念", 5), ("中国", 20),
            ("国家", 8), ("中国家", 1), ("家", None)]
@@ -160,3 +162,13 @@ def test_remove_stopwords_by_join_equals_inlined(spark):
     small = {r["id"]: r["t"] for r in remove_stopwords_frame(df, "tokens", "t", stop).collect()}
     large = {r["id"]: r["t"] for r in remove_stopwords_frame(df, "tokens", "t", stop, max_stopwords=0).collect()}
     assert small == large == {1: ["x", "x", "The", "y"], 2: None, 3: [], 4: [], 5: ["x", "x", "The", "y"]}
+
+
+def test_memory_of_cutting_does_not_follow_the_batch():
+    rows = pa.array([["中文" * 20, None, "文中" * 20]] * 5_000 + [None])
+    tracemalloc.start()
+    cuts = cut_rows(rows, {"中文": 1}, 10, 2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert cuts[0].as_py() == [["中文"] * 20, None, ["文"] + ["中文"] * 19 + ["中"]] and cuts[5_000].as_py() is None
+    assert peak < 5_000_000  # all rows as Python objects take over 20 MB
