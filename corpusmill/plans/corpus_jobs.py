@@ -18,7 +18,7 @@ from corpusmill.operators.articles import with_article_text
 from corpusmill.operators.bursts import find_bursts
 from corpusmill.operators.linking import link_earlier
 from corpusmill.operators.newwords import discover_new_words as discover
-from corpusmill.operators.partitioning import partitioned, spread
+from corpusmill.operators.partitioning import dealt_by_size, partitioned, spread
 from corpusmill.operators.segment import Tokenizer
 from corpusmill.operators.threads import thread_text
 from corpusmill.plans.doc_jobs import UNIQUE_PATH_KINDS, dedupe_by_key, retokenized
@@ -32,6 +32,8 @@ DOC_KEY = ["kind", "src_file", "stored_at"]
 CRAWLER_ZONE = "+08:00"
 #: Keywords that one pass over the documents looks for.
 KEYWORDS_PER_PASS = 100_000
+#: Words of pages that one task counts.
+WORDS_PER_TASK = 2_000_000
 
 
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -202,8 +204,10 @@ def article_extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame
     read = with_article_text(pages.select("page_id", truth.alias("truth"), hidden.alias("html"))).select("page_id", "truth", "text")
     words = lambda c: F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
     read = stored(read.select("page_id", words(F.col("truth")).alias("truth"), words(F.col("text")).alias("found")), "article-words")
+    # Dealt out by page, so that both counts of a page are made in one task of bounded size.
+    dealt = dealt_by_size(read, F.size("truth") + F.size("found"), WORDS_PER_TASK, "page_id")
     tagged = lambda side: F.transform(side, lambda w: F.struct(w.alias("word"), F.lit(side).alias("side")))
-    common = (read.select("page_id", F.explode(F.concat(tagged("truth"), tagged("found"))).alias("w")).groupBy("page_id", "w.word")
+    common = (dealt.select("page_id", F.explode(F.concat(tagged("truth"), tagged("found"))).alias("w")).groupBy("page_id", "w.word")
               .agg(F.least(F.count_if(F.col("w.side") == "truth"), F.count_if(F.col("w.side") == "found")).alias("n"))
               .groupBy("page_id").agg(F.sum("n").alias("common_tokens")))
     sized = read.select("page_id", F.size("truth").cast("bigint").alias("truth_tokens"), F.size("found").cast("bigint").alias("extracted_tokens"))

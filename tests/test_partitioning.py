@@ -9,6 +9,7 @@ from corpusmill.functions.text import visible_text
 from corpusmill.functions.times import with_crawl_time
 from corpusmill.functions.urls import last_repost_count
 from corpusmill.operators.density import compat_span
+from corpusmill.operators.partitioning import dealt_by_size
 from corpusmill.operators.segment import RUN_PATTERN, han_runs
 from corpusmill.plans import doc_jobs, post_jobs
 from corpusmill.plans.inputs import Inputs
@@ -121,3 +122,8 @@ def test_token_counts_match_a_count_by_hand(spark, data_root):
 def test_page_batches_are_filtered_after_parsing(spark, data_root):
     plan = doc_jobs.page_batch(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     assert "split(" not in plan  # a filter that holds the parsing repeats it for every use of a field
+
+
+def test_larger_tables_get_more_partitions(spark):
+    parts = lambda rows: dealt_by_size(spark.range(rows), F.lit(100), 1_000, "id").rdd.getNumPartitions()
+    assert (parts(0), parts(1_000), parts(10_000)) == (8, 100, 1_000)
