@@ -5,13 +5,15 @@ collection, all and those with the word; similarity is the cosine of the weights
 
 Both collections are cut by day, and busy days into parts of bounded size. Every part
 meets those parts that its time window reaches, in a task of their own. Within a task
-a text is held against all others through an index of their words, and only its best
-partners leave the task, so common words and busy days cost time but never memory.
+some texts at a time are held against all others: frequent words by a matrix product,
+the rest through an index. Only the best partners of a text leave the task, so common
+words and busy days cost time but never memory.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from corpusmill.session import stored
 DAY = 86_400_000_000
 #: Weighted words that one task takes from each side (16 bytes each).
 PART_WORDS = 2_000_000
+#: Cells of the largest matrix in a task (8 bytes each).
+CELLS = 1_000_000
+#: A word is frequent if it is in more than this share of the texts.
+FREQUENT = 0.06
 
 
 def _weighted(texts: DataFrame, keys: list[str], vocabulary: DataFrame, part_words: int) -> tuple[DataFrame, DataFrame]:
@@ -38,13 +44,15 @@ def _weighted(texts: DataFrame, keys: list[str], vocabulary: DataFrame, part_wor
     return rows.join(parts, "day").withColumn("part", F.pmod(F.xxhash64(*keys), F.col("parts"))).drop("parts"), parts
 
 
-def best_partners(similarity: np.ndarray, k: int) -> np.ndarray:
-    """Places of the ``k`` largest similarities above 0, largest first, ties in order."""
-    found = np.flatnonzero(similarity > 0)
-    if len(found) > k:
-        least = np.partition(similarity[found], len(found) - k)[len(found) - k]
-        found = found[similarity[found] >= least]
-    return found[np.argsort(-similarity[found], kind="stable")][:k]
+def best_partners(similarity: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows, columns and values of the ``k`` largest entries above 0 of each row, the
+    first ones of equals. Sets them to 0."""
+    for _ in range(min(k, similarity.shape[1])):
+        columns = similarity.argmax(axis=1)
+        values = similarity[np.arange(len(columns)), columns]
+        rows = np.flatnonzero(values > 0)
+        yield rows, columns[rows], values[rows]
+        similarity[rows, columns[rows]] = 0
 
 
 def _lists(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,6 +66,43 @@ def _norms(bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.sqrt(np.add.reduceat(weights * weights, bounds[:-1]))
 
 
+def products(own: tuple, met: tuple, cells: int = CELLS) -> Iterator[tuple[int, np.ndarray]]:
+    """Dot products of the weights of each text of ``own`` with those of all texts of
+    ``met``, both as :func:`_lists` gives them: some rows of ``own`` at a time, with the
+    place of the first."""
+    (own_bounds, own_words, own_weights), (bounds, words, weights) = own, met
+    n, n_own = len(bounds) - 1, len(own_bounds) - 1
+    order = np.argsort(words, kind="stable")
+    holder, weights = np.repeat(np.arange(n), np.diff(bounds))[order], weights[order]
+    known, first, held = np.unique(words[order], return_index=True, return_counts=True)
+    frequent = np.flatnonzero(held > FREQUENT * n)
+    frequent = frequent[np.argsort(-held[frequent], kind="stable")][:cells // n]
+    column = np.full(len(known), -1)
+    column[frequent] = np.arange(len(frequent))
+    columns = np.repeat(column, held)
+    table = np.zeros((len(frequent), n))
+    table[columns[columns >= 0], holder[columns >= 0]] = weights[columns >= 0]
+
+    place = np.minimum(np.searchsorted(known, own_words), len(known) - 1)
+    shared = known[place] == own_words
+    own_column, rare = np.where(shared, column[place], -1), shared & (column[place] < 0)
+    row = np.repeat(np.arange(n_own), np.diff(own_bounds))
+    step = max(1, cells // max(n, len(frequent)))
+    for start in range(0, n_own, step):
+        part = slice(own_bounds[start], own_bounds[min(start + step, n_own)])
+        dense = own_column[part] >= 0
+        mine = np.zeros((min(step, n_own - start), len(frequent)))
+        mine[row[part][dense] - start, own_column[part][dense]] = own_weights[part][dense]
+        dots = mine @ table
+        for i in np.unique(row[part][rare[part]]):
+            entries = np.arange(own_bounds[i], own_bounds[i + 1])
+            entries = entries[rare[entries]]
+            times = held[place[entries]]
+            places = np.repeat(first[place[entries]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            dots[i - start] += np.bincount(holder[places], weights[places] * np.repeat(own_weights[entries], times), n)
+        yield start, dots
+
+
 def link_earlier(texts: DataFrame, others: DataFrame, hours: int, k: int, part_words: int = PART_WORDS) -> DataFrame:
     """The ``k`` most similar ``others`` of each text, from at most ``hours`` before it.
 
@@ -93,24 +138,17 @@ def link_earlier(texts: DataFrame, others: DataFrame, hours: int, k: int, part_w
         met = met.sort_by([(c, "ascending") for c in other_keys])
         rows, partners, similarities = [], [], []
         if own.num_rows and met.num_rows:
-            bounds, words, weights = _lists(met)
-            norms, at = _norms(bounds, weights), met["at"].to_numpy()
-            order = np.argsort(words, kind="stable")
-            holder, words, weights = np.repeat(np.arange(met.num_rows), np.diff(bounds))[order], words[order], weights[order]
-            own_bounds, own_words, own_weights = _lists(own)
-            own_norms, own_at = _norms(own_bounds, own_weights), own["at"].to_numpy()
-            first, last = np.searchsorted(words, own_words, "left"), np.searchsorted(words, own_words, "right")
-            for i in range(own.num_rows):
-                part = slice(own_bounds[i], own_bounds[i + 1])
-                n = last[part] - first[part]
-                places = np.repeat(first[part] - np.cumsum(n) + n, n) + np.arange(n.sum())
-                dots = np.bincount(holder[places], weights[places] * np.repeat(own_weights[part], n), met.num_rows)
-                cosines = np.round(dots / (norms * own_norms[i]), 6)
-                cosines[(at > own_at[i]) | (at < own_at[i] - span)] = 0
-                best = best_partners(cosines, k)
-                rows += [i] * len(best)
-                partners += best.tolist()
-                similarities += cosines[best].tolist()
+            own_lists, lists = _lists(own), _lists(met)
+            own_norms, own_at = _norms(own_lists[0], own_lists[2]), own["at"].to_numpy()
+            norms, at = _norms(lists[0], lists[2]), met["at"].to_numpy()
+            for start, dots in products(own_lists, lists):
+                part = slice(start, start + len(dots))
+                cosines, then = np.round(dots / (norms * own_norms[part, None]), 6), own_at[part, None]
+                cosines[(at > then) | (at < then - span)] = 0
+                for row, partner, value in best_partners(cosines, k):
+                    rows += (start + row).tolist()
+                    partners += partner.tolist()
+                    similarities += value.tolist()
         own, met = own.select(keys).take(pa.array(rows, pa.int64())), met.select(other_keys).take(pa.array(partners, pa.int64()))
         return pa.table([*own.columns, *met.columns, pa.array(similarities, pa.float64())], names=[*keys, *other_keys, "similarity"])
 

@@ -4,10 +4,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.operators.linking import link_earlier
+from corpusmill.operators.linking import link_earlier, products
 from corpusmill.plans import corpus_jobs
 from corpusmill.plans.doc_jobs import dedupe_by_key, tokenize_documents
 from corpusmill.plans.inputs import Inputs
@@ -108,6 +109,18 @@ def test_links_within_and_across_parts_of_a_day(spark):
         assert found == expected
 
 
+def test_products_of_frequent_and_rare_words():
+    rng = np.random.default_rng(1)
+    sides = [np.where(rng.random((rows, 300)) < np.where(np.arange(300) < 20, 0.7, 0.02), rng.random((rows, 300)), 0) for rows in (70, 90)]
+    sides[1][:, 250:] = 0  # words of one side alone
+    lists = [(np.append(0, np.cumsum((side > 0).sum(axis=1))), np.nonzero(side)[1], side[side > 0]) for side in sides]
+    for cells in (90, 2_000, 10**6):
+        parts = list(products(*lists, cells))
+        assert [start for start, _ in parts] == [*np.cumsum([0, *(len(dots) for _, dots in parts)])[:-1]]
+        assert max(dots.size for _, dots in parts) <= cells
+        assert np.allclose(np.concatenate([dots for _, dots in parts]), sides[0] @ sides[1].T)
+
+
 def test_trends_add_up(spark, data_root):
     rows = corpus_jobs.term_trends(spark, f"{data_root}/sf0.001").collect()
     mentions = {(r["term"], r["day"].toordinal()): r["web_docs"] + r["posts"] for r in rows}
