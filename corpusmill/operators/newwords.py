@@ -86,7 +86,9 @@ def discover_new_words(segmented: DataFrame, lexicon: DataFrame, tokens: str = "
             (F.log(F.sum("k")) - F.sum(F.col("k") * F.log("k")) / F.sum("k")).alias(f"{side}_entropy"))
 
     pieces = counts.select("word", "occurrences", F.posexplode(characters(F.col("word"))).alias("pos", "char"))
-    cohesion = (pieces.join(char_logp, "char")
+    # The few characters are shipped to the many pieces. Left to size estimates, which miss that
+    # a string has several pieces, all pieces can be shipped to one task that holds the characters.
+    cohesion = (pieces.join(F.broadcast(char_logp), "char")
                 .groupBy("word", "occurrences")
                 .agg(F.sum("logp").alias("char_logp"), F.count(F.lit(1)).alias("size"))
                 .select("word", "occurrences",

@@ -132,6 +132,16 @@ def test_new_words_of_any_length(spark):
     assert {r["word"]: r["occurrences"] for r in found} == {name: 12 for name in names}
 
 
+def test_new_word_statistics_ship_characters_not_strings(spark):
+    from corpusmill.operators.newwords import discover_new_words
+
+    lexicon = spark.createDataFrame(LEXICON, "word string, freq bigint")
+    found = discover_new_words(spark.createDataFrame([([*"好蓝莓甜"],)] * 3, "tokens array<string>"), lexicon)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert re.findall(r"HashJoin \[char#\d+\], \[char#\d+\], Inner, (\w+)", plan) == ["BuildRight"]
+
+
 def test_join_path_equals_shipped_dictionaries(spark, data_root):
     """With dictionary bounds forced to zero, tokenization runs by joins and
     must give the same tokens as the shipped-dictionary path."""
