@@ -2,9 +2,11 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from corpusmill.plans import corpus_jobs
 from corpusmill.plans.doc_jobs import dedupe_by_key, tokenize_documents
 from corpusmill.plans.inputs import Inputs
 from corpusmill.plans.post_jobs import path_keywords_job
-from corpusmill.plans.rebuild import decode_pages, rebuild_document_table
+from corpusmill.plans.rebuild import _decoded, decode_pages, rebuild_document_table
 
 KEYS = {
     corpus_jobs.document_keywords: ["kind", "src_file", "stored_at", "rank"],
@@ -165,3 +167,14 @@ def test_charsets(spark):
 def test_keys_are_unique_on_dirty_tables(spark, data_root, job):
     rows = job(spark, f"{data_root}/odd").select(*KEYS[job]).collect()
     assert len(rows) == len(set(rows)) > 0
+
+
+def test_memory_of_decoding_does_not_follow_the_batch():
+    page = "网页" * 1_000
+    contents = pa.array([page.encode("GB18030"), None] * 5_000)
+    tracemalloc.start()
+    decoded = _decoded.func(contents)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert decoded[9_998].as_py() == {"text": page, "charset": "GB18030"} and decoded[9_999].as_py() == {"text": None, "charset": None}
+    assert peak < 5_000_000  # all pages as Python objects take over 20 MB
