@@ -137,8 +137,7 @@ def test_new_word_statistics_ship_characters_not_strings(spark):
 
     lexicon = spark.createDataFrame(LEXICON, "word string, freq bigint")
     found = discover_new_words(spark.createDataFrame([([*"好蓝莓甜"],)] * 3, "tokens array<string>"), lexicon)
-    found.collect()
-    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = found._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"HashJoin \[char#\d+\], \[char#\d+\], Inner, (\w+)", plan) == ["BuildRight"]
 
 
