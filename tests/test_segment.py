@@ -181,3 +181,15 @@ def test_memory_of_cutting_does_not_follow_the_batch():
     tracemalloc.stop()
     assert cuts[0].as_py() == [["中文"] * 20, None, ["文"] + ["中文"] * 19 + ["中"]] and cuts[5_000].as_py() is None
     assert peak < 5_000_000  # all rows as Python objects take over 20 MB
+
+
+def test_cuts_leave_a_task_before_its_batch_is_done(spark):
+    tokenizer = Tokenizer(spark, spark.createDataFrame([("中文", 1)], "word string, freq bigint"))
+    rows = pa.array([["中文" * 20, None]] * 5_000 + [None])
+    before, held, cuts = pa.total_allocated_bytes(), 0, []
+    for part in tokenizer._cut_runs.func(iter([rows, rows.slice(0, 0), rows.slice(4_999)])):
+        held = max(held, pa.total_allocated_bytes() - before)
+        cuts += [len(part), part[-1].as_py()]
+        del part
+    assert sum(cuts[::2]) == 5_003 and cuts[1] == [["中文"] * 20, None] and cuts[-1] is None
+    assert held < 200_000  # the cuts of the whole batch take over 1 MB
